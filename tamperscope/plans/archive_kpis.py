@@ -104,9 +104,10 @@ def drift_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return _drift(spark, folder, "quantity")
 
 
-def scored_rows(spark: SparkSession, folder: str) -> DataFrame:
+def scored_rows(spark: SparkSession, folder: str,
+                extra: tuple[str, ...] = ("row_key",)) -> DataFrame:
     """Every archived row with its window statistics, z-scores and outlier flags."""
-    rows = hourly_rows(spark, folder, extra=("row_key",))
+    rows = hourly_rows(spark, folder, extra=extra)
     stats = window_stats(rows.select("window_start", *FIELDS), "window_start")
     return K.flag_outliers(K.attach_window_stats(rows, stats, "window_start"))
 
