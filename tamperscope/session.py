@@ -43,17 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below this folder so
-    that the files survive the loss of any executor. The setting must come
-    from the cluster (or from a test); there is no machine-local fallback.
+    that the files survive the loss of any executor. The setting comes from
+    the cluster (or from a test); when it is unset, a folder inside the
+    shared warehouse is used and recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        checkpoint_dir = spark.sparkContext.getCheckpointDir()
-        if checkpoint_dir:
-            root = checkpoint_dir
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        # Unset: use a folder inside the session's warehouse, which the
+        # cluster already shares between the driver and every executor.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
