@@ -180,3 +180,21 @@ def user_price_series(spark: SparkSession, folder: str) -> DataFrame:
 def user_quantity_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's last accepted quantity at every hourly tick of the last day."""
     return _user_series(spark, folder, "quantity")
+
+
+def train_poison_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a poisoning classifier on window features and stored labels, and
+    score every archived row.
+
+    Rows with a label in the training split (about four in five, by hash of
+    the row key) train a logistic regression; every row gets a score, and
+    ``split`` tells which rows were held out, so accuracy is measured on
+    rows the model never saw.
+    """
+    from tamperscope.operators import classifier as C
+    rows = tumble(_archive(spark, folder).select(
+        "row_key", "event_time", nan_to_null("price").alias("price"), "quantity", "is_poisoned"), HOUR)
+    features = C.row_features(rows).withColumn("split", C.split_column()).persist()
+    model = C.fit(features.filter((F.col("split") == "train") & F.col("is_poisoned").isNotNull()))
+    scored = C.score(model, features)
+    return scored.select("row_key", "is_poisoned", "split", "score")

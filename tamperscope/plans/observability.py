@@ -205,6 +205,11 @@ def window_latency_series(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- gauges and counters -----------------------------------------------------
 
+def _has_value() -> Column:
+    """An update carries a value: neither NULL nor NaN."""
+    return F.col("value").isNotNull() & ~F.isnan("value")
+
+
 def sample_series(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF,
                   span: dt.timedelta = SAMPLE_RANGE, step_seconds: int = SAMPLE_STEP_SECONDS) -> DataFrame:
     """Every gauge and counter sampled on a fixed grid, holding the last value.
@@ -216,7 +221,7 @@ def sample_series(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF,
     """
     start = as_of - span
     n_ticks = int(span.total_seconds() // step_seconds)
-    ups = _table(spark, folder, GAUGES).filter(~F.isnan("value") & (F.col("updated_at") <= F.lit(as_of)))
+    ups = _table(spark, folder, GAUGES).filter(_has_value() & (F.col("updated_at") <= F.lit(as_of)))
     offset = F.unix_micros(ceil_to("updated_at", step_seconds)) - F.unix_micros(F.lit(start))
     idx = F.greatest(F.lit(0), (offset / F.lit(step_seconds * MICROS_PER_SECOND)).cast("long"))
     last = F.max_by("value", F.struct("updated_at", "value"))
@@ -231,5 +236,5 @@ def sample_series(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF,
 
 def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
     """Total increase of each counter over all time, bridging restarts."""
-    ups = _table(spark, folder, GAUGES).filter((F.col("kind") == "counter") & ~F.isnan("value"))
+    ups = _table(spark, folder, GAUGES).filter((F.col("kind") == "counter") & _has_value())
     return counter_increase_op(ups, ["series", "label"])
