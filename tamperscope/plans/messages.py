@@ -30,6 +30,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decoded_messages(spark: SparkSession, folder: str, keep: tuple[str, ...] = tuple(MESSAGE_KEY)) -> DataFrame:
+    """Every delivery decoded, with the internal not-an-object marker."""
     return M.decode(_messages(spark, folder), keep=keep)
 
 

@@ -36,6 +36,7 @@ def gated_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accepted_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived rows that pass repair and both gates, with stored labels."""
     return G.split(gated_archive(spark, folder))[0]
 
 

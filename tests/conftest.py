@@ -1,5 +1,3 @@
-import sys, os
-sys.path.insert(0, os.path.dirname(__file__))
 import os
 import tempfile
 
