@@ -198,3 +198,36 @@ def train_poison_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model = C.fit(features.filter((F.col("split") == "train") & F.col("is_poisoned").isNotNull()))
     scored = C.score(model, features)
     return scored.select("row_key", "is_poisoned", "split", "score")
+
+
+#: A window counts as attacked when at least this share of its labelled rows is poisoned.
+ATTACKED_WINDOW_SHARE = 0.05
+
+
+def window_alert_quality(spark: SparkSession, folder: str,
+                         attacked_share: float = ATTACKED_WINDOW_SHARE) -> DataFrame:
+    """How well each KPI's window alerts line up with attacked windows.
+
+    A window is attacked when at least ``attacked_share`` of its labelled
+    rows are poisoned. Per KPI (volume excluded): alerting windows, attacked
+    windows, alerting attacked windows, precision and recall (NULL when
+    undefined). Both sides are one row per window, joined on the window.
+    """
+    from tamperscope.operators import kpis as K
+    from tamperscope.plans.archive_kpis import hourly_rows
+    kpis = K.integrity_kpis(hourly_rows(spark, folder), "window_start").filter(
+        F.col("kpi_name") != K.VOLUME_KPI)
+    labels = tumble(_archive(spark, folder).select("event_time", "is_poisoned"), HOUR)
+    attacked = labels.groupBy("window_start").agg(
+        (F.coalesce(F.count_if("is_poisoned") / F.count("is_poisoned"), F.lit(0.0))
+         >= F.lit(attacked_share)).alias("attacked"))
+    joined = kpis.join(attacked, "window_start")
+    counts = joined.groupBy("kpi_name").agg(
+        F.count_if("is_anomaly").alias("alerts"),
+        F.count_if("attacked").alias("attacked_windows"),
+        F.count_if(F.col("is_anomaly") & F.col("attacked")).alias("true_alerts"))
+    return counts.select(
+        "kpi_name", "alerts", "attacked_windows", "true_alerts",
+        F.when(F.col("alerts") > 0, F.col("true_alerts") / F.col("alerts")).alias("precision"),
+        F.when(F.col("attacked_windows") > 0,
+               F.col("true_alerts") / F.col("attacked_windows")).alias("recall"))

@@ -21,7 +21,9 @@ def jobs() -> dict[str, Job]:
         for name, fn in vars(module).items():
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
                 continue
-            params = list(getattr(fn, "__code__").co_varnames[:fn.__code__.co_argcount])
-            if params[:2] == ["spark", "folder"]:
+            code = fn.__code__
+            params = list(code.co_varnames[:code.co_argcount])
+            required = code.co_argcount - len(fn.__defaults__ or ())
+            if params[:2] == ["spark", "folder"] and required == 2:
                 out[name.removesuffix("_job")] = fn
     return out

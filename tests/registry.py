@@ -80,4 +80,5 @@ WITH_SQL = {
     "calibrate_zscore_threshold": AR.calibrate_zscore_threshold,
     "user_price_series": AR.user_price_series,
     "user_quantity_series": AR.user_quantity_series,
+    "window_alert_quality": AR.window_alert_quality,
 }
