@@ -65,7 +65,7 @@ def stream_drift(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream-drift")
     finish(S.start_stream_drift(_source(spark, folder, ARCHIVE), f"{root}/window_stats",
                                 f"{root}/drift", f"{root}/_checkpoint"))
-    return latest_snapshot(spark, f"{root}/drift").select("window_start", "field", "value", "is_anomaly")
+    return spark.read.parquet(f"{root}/drift").select("window_start", "field", "value", "is_anomaly")
 
 
 def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tamperscope.operators import gates as G
 from tamperscope.operators import kpis as K
 from tamperscope.operators.windows import FIELDS, HOUR, clean_measures, tumble
 from tamperscope.streaming.runner import start
-from tamperscope.streaming.sinks import latest_snapshot, write_batch
+from tamperscope.streaming.sinks import latest_snapshot, write_batch, write_current
 
 #: How far behind the latest event time a row may arrive and still be counted.
 COUNT_LATENESS = "10 minutes"
@@ -48,11 +48,10 @@ def start_stream_drift(tx: DataFrame, stats_table: str, drift_table: str, checkp
                        width_seconds: int = HOUR, trigger: dict | None = None):
     """Drift per event-time window, kept current as rows (late ones included) arrive.
 
-    Streaming state holds the running mean of each window. Each micro-batch
-    appends the windows it changed to a statistics table keyed by window
-    (under its batch id, so a replay rewrites the same rows), then recomputes
-    drift from the current statistics (one row per window) and writes it as
-    a snapshot.
+    Streaming state holds the running count and mean of each window (one row
+    per window). In complete mode every micro-batch carries all windows, so
+    it rewrites the statistics table keyed by window and recomputes drift
+    from it; a restarted or replayed batch writes the same rows again.
     """
     rows = tumble(clean_measures(tx.select("event_time", *FIELDS)), width_seconds)
     means = rows.groupBy("window_start").agg(
@@ -61,19 +60,16 @@ def start_stream_drift(tx: DataFrame, stats_table: str, drift_table: str, checkp
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, stats_table, batch_id)
-        logged = spark.read.parquet(stats_table).filter(F.col("batch_id") <= batch_id)
-        current = logged.groupBy("window_start").agg(
-            F.max_by(F.struct("n", *[f"mean_{f}" for f in FIELDS]), "batch_id").alias("_s")
-        ).select("window_start", "_s.*")
+        write_current(batch, stats_table)
+        current = spark.read.parquet(stats_table)
         drifted = K.with_drift(current, "window_start")
         long = drifted.select("window_start", F.inline(F.array(*[
             F.struct(F.lit(f).alias("field"), F.col(f"drift_{f}").alias("value"),
                      K.alert_flag(F.col(f"drift_{f}"), F.lit(K.DRIFT_THRESHOLD)).alias("is_anomaly"))
             for f in FIELDS])))
-        write_batch(long, drift_table, batch_id)
+        write_current(long, drift_table)
 
-    return start(means.writeStream.outputMode("update").foreachBatch(each), checkpoint, trigger)
+    return start(means.writeStream.outputMode("complete").foreachBatch(each), checkpoint, trigger)
 
 
 def start_window_counts(tx: DataFrame, out: str, checkpoint: str, width: str = "90 seconds",

@@ -47,7 +47,10 @@ def start_batch_monitor(messages: DataFrame, root: str, trigger: dict | None = N
         rows = clean_measures(accepted.select(*FIELDS)).withColumn("batch_id", F.lit(batch_id).cast("long"))
         profile = K.window_profile(rows, "batch_id")
         write_batch(profile.drop("batch_id"), f"{root}/batch_stats", batch_id)
-        history = spark.read.parquet(f"{root}/batch_stats").filter(F.col("batch_id") <= batch_id)
+        # Only this batch and the batches before it, so a replay sees the same
+        # history; drift needs no more than DRIFT_HISTORY of them.
+        history = (spark.read.parquet(f"{root}/batch_stats").filter(F.col("batch_id") <= batch_id)
+                   .orderBy(F.desc("batch_id")).limit(K.DRIFT_HISTORY + 1))
         drifted = K.with_drift(history, "batch_id").filter(F.col("batch_id") == batch_id)
         kpis = K.to_long_form(K.with_kpi_values(drifted), ["batch_id"])
         stamped = kpis.drop("batch_id").withColumns({

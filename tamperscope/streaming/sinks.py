@@ -15,6 +15,15 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str
     writer.parquet(f"{table}/batch_id={batch_id}")
 
 
+def write_current(df: DataFrame, table: str) -> None:
+    """Replace a small table that holds the current state of a stream.
+
+    Used with complete-mode aggregates, whose every micro-batch carries the
+    whole state; a batch replayed after a failure writes the same rows.
+    """
+    df.write.mode("overwrite").parquet(table)
+
+
 def replace_partitions(df: DataFrame, table: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -73,7 +73,7 @@ def test_drift_gate_totals_and_latest_survive_restart_and_replay(spark, odd, scr
         "window_start", F.lit("price").alias("field"), "value", "is_anomaly").unionByName(
         AK.drift_quantity(spark, odd).select(
             "window_start", F.lit("quantity").alias("field"), "value", "is_anomaly"))
-    assert rows(latest_snapshot(spark, f"{scratch}/drift").select(
+    assert rows(spark.read.parquet(f"{scratch}/drift").select(
         "window_start", "field", "value", "is_anomaly")) == rows(expected_drift)
     assert rows(latest_snapshot(spark, f"{scratch}/gate").select("outcome", "records")) == rows(
         PB.gate_totals(spark, odd))
