@@ -94,8 +94,16 @@ def inject_noise(df: DataFrame, seed: int = SEED, key: str = "tx_id") -> DataFra
 
 
 def attack(df: DataFrame, rate: float = ATTACK_RATE, seed: int = SEED) -> DataFrame:
-    """All attacks in order; adds k. NaN prices are treated as missing."""
+    """All attacks in order. NaN prices are treated as missing.
+
+    Only attacked rows change, and for an attacked row the running count k
+    is its rank among attacked rows. So clean rows pass straight through,
+    and only the attacked share (about 15%) is ranked in event order; the
+    two parts are put back together with a union, without a join.
+    """
     labelled = assign_attacks(df.withColumn("price", nan_to_null(F.col("price"))), rate, seed)
-    outliers = inject_outliers(labelled, seed)
-    drifted = inject_drift(with_attack_ordinal(outliers))
-    return inject_noise(drifted, seed)
+    clean = labelled.filter(~F.col("is_poisoned"))
+    hit = labelled.filter(F.col("is_poisoned"))
+    ranked = running_count(hit, F.lit(True), list(EVENT_ORDER), "k")
+    attacked = inject_noise(inject_drift(inject_outliers(ranked, seed)), seed).drop("k")
+    return clean.unionByName(attacked)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tamperscope.functions.columns import utc_day
 from tamperscope.session import use_utc
 from tamperscope.sources import messages as M
-from tamperscope.sources.tables import ARCHIVE, MESSAGES, read_table
+from tamperscope.sources.tables import ARCHIVE, MESSAGES, read_table, spread
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 DECODED_COLUMNS = [*MESSAGE_KEY, *M.FIELD_NAMES, "corrupt"]
@@ -26,7 +26,7 @@ DEFAULT_INGEST_INSTANT = dt.datetime(2025, 3, 31, 0, 0, 0)
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, MESSAGES)
+    return spread(read_table(spark, folder, MESSAGES))
 
 
 def decoded_messages(spark: SparkSession, folder: str, keep: tuple[str, ...] = tuple(MESSAGE_KEY)) -> DataFrame:

@@ -19,7 +19,7 @@ from tamperscope.plans.archive_kpis import kpis_of_rows
 from tamperscope.operators.windows import HOUR, tumble
 from tamperscope.session import use_utc
 from tamperscope.sources.messages import encode
-from tamperscope.sources.tables import ARCHIVE, read_table
+from tamperscope.sources.tables import ARCHIVE, read_table, spread
 
 TX_COLUMNS = ["row_key", "tx_id", "user_id", "event_time", "price", "quantity", "category",
               "is_poisoned", "attack_type"]
@@ -105,12 +105,12 @@ def latest_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_attacks(spark: SparkSession, folder: str) -> DataFrame:
     """About 15% of rows picked for attack, reproducibly from the transaction id."""
-    rows = A.assign_attacks(_archive(spark, folder).select("row_key", "tx_id"))
+    rows = A.assign_attacks(spread(_archive(spark, folder).select("row_key", "tx_id")))
     return rows.select("row_key", "is_poisoned", "attack_type")
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    tx = _archive(spark, folder).select(*TX_COLUMNS)
+    tx = spread(_archive(spark, folder).select(*TX_COLUMNS))
     return A.assign_attacks(tx.withColumn("price", nan_to_null(F.col("price"))))
 
 
@@ -146,7 +146,7 @@ def poison_ordinal(spark: SparkSession, folder: str) -> DataFrame:
 
 def attacked_and_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived row attacked, repaired and gated (with reject_reason)."""
-    attacked = A.attack(_archive(spark, folder).select(*TX_COLUMNS))
+    attacked = A.attack(spread(_archive(spark, folder).select(*TX_COLUMNS)))
     return G.repaired_and_gated(attacked.select(*TX_COLUMNS))
 
 

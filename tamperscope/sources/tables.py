@@ -109,3 +109,17 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     base, file_name = os.path.split(path)
     pattern = file_name[:-1] + "[" + file_name[-1] + "]"
     return reader.option("basePath", base).parquet(os.path.join(base, pattern))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (JSON parsing, hashing) all cores.
+
+    A table stored as a few large files scans into fewer partitions than the
+    cluster has cores; then the rows are spread round-robin first. A large
+    table already scans into many partitions and is returned as it is, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
