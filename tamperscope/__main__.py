@@ -2,6 +2,7 @@
 
     python -m tamperscope list
     python -m tamperscope run JOB TABLE_FOLDER OUTPUT_FOLDER [--master local[8]]
+    python -m tamperscope save-kpis TABLE_FOLDER KPI_TABLE [--master local[8]]
 
 The result is written as Parquet to OUTPUT_FOLDER (replaced if present).
 Jobs that keep state (streams, ordered scans) use ``spark.checkpoint.dir``.
@@ -25,7 +26,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables")
     run.add_argument("output")
     run.add_argument("--master", default=None)
+    save = sub.add_parser("save-kpis", help="store hourly KPIs, replacing rerun windows")
+    save.add_argument("tables")
+    save.add_argument("table")
+    save.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "save-kpis":
+        from tamperscope.plans.archive_kpis import save_integrity_kpis
+        save_integrity_kpis(build_session(master=args.master), args.tables, args.table)
+        return 0
     catalog = jobs()
     if args.command == "list":
         for name, fn in sorted(catalog.items()):

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tamperscope.functions.columns import MICROS_PER_SECOND, utc_day
 from tamperscope.operators import kpis as K
 from tamperscope.operators.windows import FIELDS, HOUR, clean_measures, data_volume, tumble, window_stats
-from tamperscope.session import use_utc
-from tamperscope.sources.tables import ARCHIVE, read_table
+from tamperscope.session import checkpoint_root, use_utc
+from tamperscope.sources.tables import ARCHIVE, is_folder, read_table
 
 KPI_COLUMNS = ["window_start", "window_end", "kpi_name", "kpi_value", "threshold", "is_anomaly"]
 
@@ -169,3 +169,33 @@ def user_integrity_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return K.user_day_zscores(rows)
 
 
+
+
+def save_kpis(kpis: DataFrame, table: str) -> None:
+    """Store KPI rows, replacing the rows of the same windows on a rerun.
+
+    The table is partitioned by the UTC day of window_start. Rows of the
+    touched days whose windows are not in ``kpis`` are kept: they are read,
+    merged with the new rows and frozen in a checkpoint before the touched
+    day partitions are overwritten.
+    """
+    spark = kpis.sparkSession
+    checkpoint_root(spark)
+    fresh = kpis.withColumn("window_day", utc_day("window_start")).checkpoint(eager=True)
+    try:
+        exists = is_folder(spark, table)
+    except Exception:
+        exists = False
+    merged = fresh
+    if exists:
+        days = [r[0] for r in fresh.select("window_day").distinct().collect()]
+        old = spark.read.parquet(table).filter(F.col("window_day").isin(days))
+        kept = old.join(fresh.select("window_start").distinct(), "window_start", "left_anti")
+        merged = kept.unionByName(fresh).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("window_day").parquet(table))
+
+
+def save_integrity_kpis(spark: SparkSession, folder: str, table: str) -> None:
+    """Compute the hourly KPIs of the archive in ``folder`` and store them in ``table``."""
+    save_kpis(integrity_kpis(spark, folder), table)

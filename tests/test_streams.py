@@ -121,3 +121,32 @@ def test_dedup_stream_writes_each_message_once(spark, odd, scratch):
     expected = spark.read.parquet(os.path.join(odd, "tx_messages.parquet")).dropDuplicates(
         ["topic_partition", "msg_offset"]).select("topic_partition", "msg_offset", "msg_timestamp", "value")
     assert rows(out) == rows(expected)
+
+
+def test_kpi_table_replaces_rerun_windows(spark, odd, scratch):
+    table = os.path.join(scratch, "kpis")
+    kpis = AK.integrity_kpis(spark, odd)
+    AK.save_kpis(kpis, table)
+    first_day = kpis.agg(F.min("window_start")).first()[0]
+    # rerun only the first three windows, with changed values
+    rerun = kpis.filter(F.col("window_start") < F.lit(first_day) + F.expr("INTERVAL 3 HOURS")).withColumn(
+        "kpi_value", F.col("kpi_value") + 1)
+    AK.save_kpis(rerun, table)
+    stored = spark.read.parquet(table).drop("window_day")
+    assert stored.count() == kpis.count()
+    changed = stored.join(kpis.withColumnRenamed("kpi_value", "old"), ["window_start", "kpi_name"])
+    assert changed.filter(F.col("kpi_value") != F.col("old")).count() == rerun.count()
+
+
+def test_progress_rows_of_a_query(spark, odd, scratch):
+    from tamperscope.streaming.progress import batch_observations, progress_rows
+    landing = os.path.join(scratch, "archive")
+    for path, part in split_into_files(os.path.join(odd, "tx_archive.parquet"), landing, 3, "row_key"):
+        pq.write_table(part, path)
+    query = S.start_gate_totals(stream_of(spark, landing, ARCHIVE_SCHEMA), f"{scratch}/gate", f"{scratch}/ck")
+    finish(query)
+    progress = progress_rows(spark, query, "feed_a")
+    assert progress.filter("num_input_rows > 0").count() == 3
+    assert progress.agg(F.sum("num_input_rows")).first()[0] == spark.read.parquet(
+        os.path.join(odd, "tx_archive.parquet")).count()
+    assert batch_observations(progress).count() == 3
