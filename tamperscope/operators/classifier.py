@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,16 +61,17 @@ def split_column(row_key: str = "row_key") -> F.Column:
 
 
 def fit(train: DataFrame, label: str = "is_poisoned") -> PipelineModel:
-    """Fit the scaled logistic regression on labelled training rows."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
-    model = LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50, regParam=0.001)
+    """Fit a logistic regression (features standardized inside the fit) on
+    labelled training rows."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features", handleInvalid="keep")
+    model = LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50,
+                               regParam=0.001, standardization=True)
     labelled = train.withColumn("_label", F.col(label).cast("double"))
-    return Pipeline(stages=[assembler, scaler, model]).fit(labelled)
+    return Pipeline(stages=[assembler, model]).fit(labelled)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``score``: the model's probability that the row is poisoned."""
     out = model.transform(rows)
     return out.withColumn("score", vector_to_array("probability")[1]).drop(
-        "_raw", "_features", "rawPrediction", "probability", "prediction")
+        "_features", "rawPrediction", "probability", "prediction")

@@ -17,7 +17,7 @@ from tamperscope.operators import gates as G
 from tamperscope.operators.ordered import running_count
 from tamperscope.plans.archive_kpis import kpis_of_rows
 from tamperscope.operators.windows import HOUR, tumble
-from tamperscope.session import use_utc
+from tamperscope.session import checkpoint_root, use_utc
 from tamperscope.sources.messages import encode
 from tamperscope.sources.tables import ARCHIVE, read_table, spread
 
@@ -146,7 +146,7 @@ def poison_ordinal(spark: SparkSession, folder: str) -> DataFrame:
 
 def attacked_and_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived row attacked, repaired and gated (with reject_reason)."""
-    attacked = A.attack(spread(_archive(spark, folder).select(*TX_COLUMNS)))
+    attacked = A.attack(_archive(spark, folder).select(*TX_COLUMNS))
     return G.repaired_and_gated(attacked.select(*TX_COLUMNS))
 
 
@@ -184,4 +184,9 @@ def attack_gate_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def attacked_integrity_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly integrity KPIs of what passes after attacks, repairs and gates."""
     accepted = publish_attacked_transactions(spark, folder)
-    return kpis_of_rows(tumble(accepted.select("event_time", "price", "quantity"), HOUR))
+    # The KPIs read their rows twice (moments, then outliers). The attacked
+    # rows are costly to derive, so the three needed columns are frozen once
+    # in the shared checkpoint folder instead of being derived twice.
+    checkpoint_root(spark)
+    rows = tumble(accepted.select("event_time", "price", "quantity"), HOUR).checkpoint(eager=True)
+    return kpis_of_rows(rows)
