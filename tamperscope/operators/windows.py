@@ -43,13 +43,14 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 
 def window_stats(df: DataFrame, key: str | Sequence[str] = "window_start",
-                 fields: Sequence[str] = FIELDS) -> DataFrame:
+                 fields: Sequence[str] = FIELDS, extra: Sequence[Column] = ()) -> DataFrame:
     """One pass of moments per window.
 
     n counts every row, NULL fields included. mean_F and sd_F (sample
     deviation) are over non-NULL values and are 0 when undefined; max_F is the
-    largest non-NULL value or NULL. The aggregate is partial on the map side,
-    so a window holding a large share of the rows costs no more than others.
+    largest non-NULL value or NULL. ``extra`` aggregates are computed in the
+    same pass. The aggregate is partial on the map side, so a window holding a
+    large share of the rows costs no more than others.
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
     for f in fields:
@@ -59,7 +60,7 @@ def window_stats(df: DataFrame, key: str | Sequence[str] = "window_start",
             F.coalesce(F.stddev_samp(x), F.lit(0.0)).alias(f"sd_{f}"),
             F.max(f).alias(f"max_{f}"),
         ]
-    return df.groupBy(*_keys(key)).agg(*aggs)
+    return df.groupBy(*_keys(key)).agg(*aggs, *extra)
 
 
 def data_volume(df: DataFrame, key: str | Sequence[str] = "window_start") -> DataFrame:

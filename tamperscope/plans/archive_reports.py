@@ -231,3 +231,46 @@ def window_alert_quality(spark: SparkSession, folder: str,
         F.when(F.col("alerts") > 0, F.col("true_alerts") / F.col("alerts")).alias("precision"),
         F.when(F.col("attacked_windows") > 0,
                F.col("true_alerts") / F.col("attacked_windows")).alias("recall"))
+
+
+def user_alert_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the per-user daily z-score alerts point at poisoned rows.
+
+    The z-score KPI of a (user, day) singles out its largest value, so its
+    alert is right when a row holding that largest value is poisoned. Per
+    KPI (zscore_max_price, zscore_max_quantity): user-days, alerting
+    user-days, user-days whose largest value sits on a poisoned row, alerts
+    among those, precision and recall (NULL when undefined).
+
+    The label of the largest value comes from the same map-side partial
+    aggregate as the moments: a poisoned row holds the largest value exactly
+    when the largest poisoned value equals the largest value. Both are plain
+    maxima, so the aggregate stays a hash aggregate and a user holding a
+    large share of rows is reduced before the shuffle like any other.
+    """
+    from tamperscope.operators import kpis as K
+    from tamperscope.operators.windows import FIELDS, clean_measures, window_stats
+    use_utc(spark)
+    tx = clean_measures(_archive(spark, folder)
+                        .select("user_id", "event_time", "is_poisoned", *FIELDS))
+    rows = tx.withColumn("day", utc_day("event_time"))
+    tops = [F.max(F.when(F.col("is_poisoned"), F.col(f))).alias(f"max_poisoned_{f}")
+            for f in FIELDS]
+    per_day = window_stats(rows, ["user_id", "day"], FIELDS, extra=tops)
+    threshold = F.lit(K.ZSCORE_THRESHOLD)
+    per_kpi = [F.struct(
+        F.lit(f"zscore_max_{f}").alias("kpi_name"),
+        K.alert_flag(K.zscore_of_max(f), threshold).alias("alert"),
+        F.coalesce(F.col(f"max_poisoned_{f}") == F.col(f"max_{f}"), F.lit(False)).alias("attacked"))
+        for f in FIELDS]
+    scored = per_day.select(F.inline(F.array(*per_kpi)))
+    counts = scored.groupBy("kpi_name").agg(
+        F.count(F.lit(1)).alias("user_days"),
+        F.count_if("alert").alias("alerts"),
+        F.count_if("attacked").alias("attacked_user_days"),
+        F.count_if(F.col("alert") & F.col("attacked")).alias("true_alerts"))
+    return counts.select(
+        "kpi_name", "user_days", "alerts", "attacked_user_days", "true_alerts",
+        F.when(F.col("alerts") > 0, F.col("true_alerts") / F.col("alerts")).alias("precision"),
+        F.when(F.col("attacked_user_days") > 0,
+               F.col("true_alerts") / F.col("attacked_user_days")).alias("recall"))

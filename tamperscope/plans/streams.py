@@ -18,7 +18,6 @@ from tamperscope.streaming import archive_streams as S
 from tamperscope.streaming import ingest as I
 from tamperscope.streaming import monitor as MON
 from tamperscope.streaming.runner import finish
-from tamperscope.streaming.sinks import latest_snapshot
 
 KPI_COLUMNS = ["window_start", "window_end", "kpi_name", "kpi_value", "threshold", "is_anomaly"]
 
@@ -48,7 +47,7 @@ def stream_gate_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Gate outcome totals after the archive stream is drained."""
     root = run_folder(spark, "gate-totals")
     finish(S.start_gate_totals(_source(spark, folder, ARCHIVE), f"{root}/totals", f"{root}/_checkpoint"))
-    return latest_snapshot(spark, f"{root}/totals").select(
+    return spark.read.parquet(f"{root}/totals").select(
         "outcome", F.col("records").cast("bigint").alias("records"))
 
 
@@ -56,7 +55,7 @@ def stream_latest_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's latest accepted values after the archive stream is drained."""
     root = run_folder(spark, "latest-by-user")
     finish(S.start_latest_by_user(_source(spark, folder, ARCHIVE), f"{root}/latest", f"{root}/_checkpoint"))
-    return latest_snapshot(spark, f"{root}/latest").select(
+    return S.read_latest(spark, f"{root}/latest").select(
         "user_id", "event_time", "row_key", "price", "quantity")
 
 

@@ -10,15 +10,15 @@ from tamperscope.operators import gates as G
 from tamperscope.operators import kpis as K
 from tamperscope.operators.windows import FIELDS, HOUR, clean_measures, tumble
 from tamperscope.streaming.runner import start
-from tamperscope.streaming.sinks import latest_snapshot, write_batch, write_current
+from tamperscope.streaming.sinks import read_keyed, upsert_by_key, write_current
 
 #: How far behind the latest event time a row may arrive and still be counted.
 COUNT_LATENESS = "10 minutes"
 
 
 def start_gate_totals(tx: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Running totals of gate outcomes; each micro-batch writes a full snapshot
-    (every outcome, zero counts included) under its own batch id."""
+    """Running totals of gate outcomes; each micro-batch rewrites the current
+    totals (every outcome, zero counts included), a table of a few rows."""
     gated = G.repaired_and_gated(tx)
     counts = gated.groupBy(F.coalesce("reject_reason", F.lit("accepted")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("records"))
@@ -26,22 +26,26 @@ def start_gate_totals(tx: DataFrame, out: str, checkpoint: str, trigger: dict |
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         zeros = spark.createDataFrame([(o, 0) for o in G.OUTCOMES], "outcome string, records long")
-        snapshot = batch.unionByName(zeros).groupBy("outcome").agg(F.sum("records").alias("records"))
-        write_batch(snapshot, out, batch_id)
+        totals = batch.unionByName(zeros).groupBy("outcome").agg(F.sum("records").alias("records"))
+        write_current(totals, out)
 
     return start(counts.writeStream.outputMode("complete").foreachBatch(each), checkpoint, trigger)
 
 
 def start_latest_by_user(tx: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Each user's last accepted row by (event_time, tx_id, row_key), kept in
-    streaming state, so a late row with an older event time never wins."""
+    streaming state, so a late row with an older event time never wins.
+
+    In update mode a micro-batch emits only the users whose latest row
+    changed, and only those users' rows of the table are replaced.
+    """
     accepted, _ = G.split(G.repaired_and_gated(tx))
     latest = G.latest_by_user(accepted)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        upsert_by_key(batch, out, "user_id")
 
-    return start(latest.writeStream.outputMode("complete").foreachBatch(each), checkpoint, trigger)
+    return start(latest.writeStream.outputMode("update").foreachBatch(each), checkpoint, trigger)
 
 
 def start_stream_drift(tx: DataFrame, stats_table: str, drift_table: str, checkpoint: str,
@@ -85,4 +89,5 @@ def start_window_counts(tx: DataFrame, out: str, checkpoint: str, width: str = "
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    return latest_snapshot(spark, table)
+    """The table of each user's latest accepted row."""
+    return read_keyed(spark, table)

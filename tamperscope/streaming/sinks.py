@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tamperscope.session import checkpoint_root
+
+#: Hash buckets of a keyed table; a micro-batch rewrites only the buckets it touches.
+KEY_BUCKETS = 64
+BUCKET = "key_bucket"
+
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Replace the rows a micro-batch wrote to ``table`` (partition batch_id=<id>)."""
@@ -38,8 +44,39 @@ def read_or_empty(spark: SparkSession, table: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The snapshot written by the highest batch id of a snapshot table."""
-    snaps = spark.read.parquet(table)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+def upsert_by_key(updates: DataFrame, table: str, key: str, buckets: int = KEY_BUCKETS) -> None:
+    """Replace the rows of ``table`` whose ``key`` occurs in ``updates``.
+
+    The table holds one row per key, partitioned by a hash bucket of the key.
+    Only the buckets that the updates touch are read, merged (rows of other
+    keys kept, updated keys replaced; NULL is a key like any other) and
+    overwritten, so the table grows with the number of keys, not with the
+    number of micro-batches. The merged buckets are frozen in the shared
+    checkpoint folder before the folder they were read from is overwritten.
+    A replayed batch writes the same rows again.
+    """
+    spark = updates.sparkSession
+    checkpoint_root(spark)
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    fresh = updates.withColumn(BUCKET, bucket).checkpoint(eager=True)
+    if fresh.isEmpty():
+        return
+    merged = fresh
+    try:
+        old = spark.read.parquet(table)
+    except AnalysisException:
+        old = None
+    if old is not None:
+        # At most ``buckets`` numbers reach the driver.
+        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+        keys = fresh.select(F.col(key).alias("_key")).distinct()
+        kept = (old.filter(F.col(BUCKET).isin(touched))
+                .join(keys, old[key].eqNullSafe(keys["_key"]), "left_anti"))
+        merged = kept.unionByName(fresh).checkpoint(eager=True)
+    replace_partitions(merged, table, [BUCKET])
+
+
+def read_keyed(spark: SparkSession, table: str) -> DataFrame:
+    """A table written by :func:`upsert_by_key`, without its bucket column."""
+    return spark.read.parquet(table).drop(BUCKET)

@@ -81,4 +81,5 @@ WITH_SQL = {
     "user_price_series": AR.user_price_series,
     "user_quantity_series": AR.user_quantity_series,
     "window_alert_quality": AR.window_alert_quality,
+    "user_alert_quality": AR.user_alert_quality,
 }

@@ -14,7 +14,6 @@ from tamperscope.streaming import archive_streams as S
 from tamperscope.streaming import ingest as I
 from tamperscope.streaming import monitor as MON
 from tamperscope.streaming.runner import finish
-from tamperscope.streaming.sinks import latest_snapshot
 
 
 def rows(df):
@@ -75,9 +74,9 @@ def test_drift_gate_totals_and_latest_survive_restart_and_replay(spark, odd, scr
             "window_start", F.lit("quantity").alias("field"), "value", "is_anomaly"))
     assert rows(spark.read.parquet(f"{scratch}/drift").select(
         "window_start", "field", "value", "is_anomaly")) == rows(expected_drift)
-    assert rows(latest_snapshot(spark, f"{scratch}/gate").select("outcome", "records")) == rows(
+    assert rows(spark.read.parquet(f"{scratch}/gate").select("outcome", "records")) == rows(
         PB.gate_totals(spark, odd))
-    assert rows(latest_snapshot(spark, f"{scratch}/latest").select(
+    assert rows(S.read_latest(spark, f"{scratch}/latest").select(
         "user_id", "event_time", "row_key", "price", "quantity")) == rows(PB.latest_by_user(spark, odd))
 
 
