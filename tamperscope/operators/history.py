@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamperscope.functions.columns import trimmed, utc_day
+from tamperscope.operators.joins import sized_for_broadcast
 from tamperscope.operators.kpis import DEFAULT_THRESHOLDS, VOLUME_KPI, alert_flag
+from tamperscope.operators.ordered import PART, range_frozen
 
 STORED_COLUMNS = ["row_key", "feed", "batch_id", "computed_at", "kpi_name", "kpi_value",
                   "threshold", "is_anomaly"]
@@ -79,19 +81,38 @@ def kpi_contract_reason(history: DataFrame) -> Column:
             .when(F.isnan(v) | (F.abs(v) == float("inf")), F.lit("non_finite_value")))
 
 
-def alert_episodes(current: DataFrame) -> DataFrame:
+def alert_episodes(current: DataFrame, partitions: int | None = None) -> DataFrame:
     """Maximal runs of consecutive alerting rows per feed and KPI name.
 
-    Gaps and islands: within a (feed, name) ordered by batch_id, the
-    difference between the row's ordinal and its ordinal among alerting rows
-    is constant along a run. Each window partition holds one KPI of one
-    feed: one row per micro-batch, bounded by the feed's batch count.
+    Gaps and islands: along a (feed, name) ordered by batch_id, a row's
+    ordinal minus its ordinal among alerting rows is constant within a run
+    of alerts. Both ordinals are two-level prefix counts, so no single task
+    holds a whole feed: the rows are range partitioned on (feed, name,
+    batch_id), and each partition starts from the counts of the same KPI in
+    earlier partitions (one row per partition and KPI). A run cut by a
+    partition edge gets the same run number on both sides and is joined up
+    by the final grouping.
     """
-    flagged = current.withColumn("_alert", F.coalesce(F.col("is_anomaly"), F.lit(False)))
-    by_kpi = Window.partitionBy("feed", "name").orderBy("batch_id")
-    by_flag = Window.partitionBy("feed", "name", "_alert").orderBy("batch_id")
-    runs = (flagged.withColumn("_run", F.row_number().over(by_kpi) - F.row_number().over(by_flag))
-            .filter("_alert"))
+    flagged = current.select(
+        "feed", "name", "batch_id", "computed_at",
+        F.coalesce(F.col("is_anomaly"), F.lit(False)).cast("long").alias("_alert"))
+    staged = range_frozen(flagged, ["feed", "name", "batch_id"], partitions)
+    per_part = staged.groupBy(PART, "feed", "name").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_alert").alias("_alerts"))
+    before = Window.partitionBy("feed", "name").orderBy(PART).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sized_for_broadcast(per_part.select(
+        F.col(PART).alias("_part"), F.col("feed").alias("_feed"), F.col("name").alias("_name"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_off"),
+        F.coalesce(F.sum("_alerts").over(before), F.lit(0)).alias("_alert_off")))
+    same = ((staged[PART] == offsets["_part"]) & staged["feed"].eqNullSafe(offsets["_feed"])
+            & staged["name"].eqNullSafe(offsets["_name"]))
+    within = Window.partitionBy(PART, "feed", "name").orderBy("batch_id")
+    ordinals = staged.join(offsets, same).withColumn(
+        "_run", (F.col("_row_off") + F.row_number().over(within))
+        - (F.col("_alert_off") + F.sum("_alert").over(
+            within.rowsBetween(Window.unboundedPreceding, 0))))
+    runs = ordinals.filter(F.col("_alert") == 1)
     return runs.groupBy("feed", F.col("name").alias("kpi_name"), "_run").agg(
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),

@@ -65,3 +65,42 @@ def test_counter_increase_matches_python(spark):
         assert abs(got[key]["increase"] - total) < 1e-6
         assert got[key]["resets"] == resets
         assert got[key]["last_value"] == last
+
+
+def brute_episodes(rows):
+    """Runs of consecutive alerting rows per (feed, name), in batch order."""
+    out = []
+    groups = {}
+    for feed, name, batch, at, alert in rows:
+        groups.setdefault((feed, name), []).append((batch, at, bool(alert)))
+    for (feed, name), items in groups.items():
+        run = []
+        for batch, at, alert in sorted(items) + [(None, None, False)]:
+            if alert:
+                run.append((batch, at))
+            elif run:
+                out.append((feed, name, run[0][0], run[-1][0], len(run), run[0][1], run[-1][1]))
+                run = []
+    return sorted(out, key=repr)
+
+
+def test_alert_episodes_match_python_across_partitions(spark):
+    from tamperscope.operators.history import alert_episodes
+    rng = random.Random(11)
+    rows = []
+    for batch in range(2400):
+        at = T0 + dt.timedelta(seconds=90 * batch)
+        # one hot feed holds most rows; alerts come in runs that cross partition edges
+        rows.append(("hot", "drift_price", batch, at, (batch // 37) % 3 == 0))
+        if batch % 4 == 0:
+            flag = rng.random() < 0.4 if batch % 13 else None
+            rows.append(("cold", "zscore_max_price", batch, at, flag))
+        if batch % 50 == 0:
+            rows.append((None, "drift_price", batch, at, batch % 100 == 0))
+    df = spark.createDataFrame(
+        rows, "feed string, name string, batch_id long, computed_at timestamp, is_anomaly boolean")
+    got = sorted((tuple(r) for r in alert_episodes(df, partitions=9).select(
+        "feed", "kpi_name", "first_batch_id", "last_batch_id", "batches", "start_at", "end_at"
+    ).collect()), key=repr)
+    assert got == brute_episodes(rows)
+    assert any(r[4] > 30 for r in got)
