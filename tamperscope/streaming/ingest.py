@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tamperscope.functions.columns import utc_day
 from tamperscope.sources import messages as M
 from tamperscope.streaming.runner import finish, start
-from tamperscope.streaming.sinks import write_batch
+from tamperscope.streaming.sinks import replace_partitions, write_batch
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 #: How long deduplication keys are kept, in broker time.
@@ -53,20 +53,25 @@ def ingest_batch(batch: DataFrame, batch_id: int, archive: str, quarantine: str,
                  by_event_day: bool = False) -> DataFrame:
     """Write one micro-batch: quarantine and archive partitions of this batch.
 
-    With ``by_event_day`` the archive partition is further split by the UTC
-    day of event_time (``event_day``), so later reads of a day prune to its
-    files. Returns the accepted rows (persisted) for callers that compute
-    more.
+    With ``by_event_day`` the archive is laid out by the UTC day of
+    event_time first (``event_day=<day>/batch_id=<id>``) and the batch
+    replaces exactly the (day, batch) partitions it holds, so a later read of
+    a few days lists and scans only their folders (the returned rows then
+    carry event_day and batch_id). Returns the accepted rows (persisted) for
+    callers that compute more.
     """
     checked = check(batch).persist()
     write_batch(quarantine_rows(checked), quarantine, batch_id)
     accepted = archive_rows(checked)
-    partition_by = None
     if by_event_day:
-        accepted = accepted.withColumn("event_day", utc_day("event_time"))
-        partition_by = ["event_day"]
-    accepted = accepted.persist()
-    write_batch(accepted, archive, batch_id, partition_by=partition_by)
+        accepted = accepted.withColumns({
+            "event_day": utc_day("event_time"),
+            "batch_id": F.lit(batch_id).cast("long"),
+        }).persist()
+        replace_partitions(accepted, archive, ["event_day", "batch_id"])
+    else:
+        accepted = accepted.persist()
+        write_batch(accepted, archive, batch_id)
     checked.unpersist()
     return accepted
 

@@ -8,7 +8,7 @@ Two forms share the batch operators:
 * per event-time window: rows are assigned to hourly windows on their own
   event time, so the result does not depend on arrival order. A micro-batch
   recomputes the windows it touched from the archive, then drift and KPIs of
-  every window from the earliest touched one onwards.
+  every window from the earliest touched day onwards.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tamperscope.functions.columns import utc_day
 from tamperscope.operators import kpis as K
 from tamperscope.operators.windows import FIELDS, HOUR, clean_measures, tumble
+from tamperscope.session import checkpoint_root
 from tamperscope.streaming.ingest import dedup_deliveries, ingest_batch
 from tamperscope.streaming.runner import start
 from tamperscope.streaming.sinks import replace_partitions, write_batch
@@ -69,34 +71,65 @@ def start_batch_monitor(messages: DataFrame, root: str, trigger: dict | None = N
     return start(writer, f"{root}/_checkpoint", trigger)
 
 
+def replace_windows(fresh: DataFrame, table: str, days: list[dt.date]) -> None:
+    """Put the window rows ``fresh`` into a table partitioned by window_day.
+
+    Rows of other windows on the same days are kept: the touched day
+    partitions are read, merged with the new rows and frozen in the shared
+    checkpoint folder before they are overwritten. One row per window, so a
+    day holds at most a few thousand rows.
+    """
+    spark = fresh.sparkSession
+    checkpoint_root(spark)
+    merged = fresh
+    try:
+        old = spark.read.parquet(table).filter(F.col("window_day").isin(days))
+    except AnalysisException:
+        old = None
+    if old is not None:
+        kept = old.join(fresh.select("window_start"), "window_start", "left_anti")
+        merged = kept.unionByName(fresh).checkpoint(eager=True)
+    replace_partitions(merged, table, ["window_day"])
+
+
 def start_event_window_monitor(messages: DataFrame, root: str, width_seconds: int = HOUR,
                                trigger: dict | None = None):
     """Keep integrity KPIs per event-time window current as messages arrive.
 
-    Tables under ``root``: archive (by batch and event day), quarantine,
+    Tables under ``root``: archive (by event day, then batch), quarantine,
     window_profile (one row per window) and kpis (six rows per window), the
-    last two partitioned by UTC day and replaced day by day. A micro-batch
-    recomputes the profiles of the days its rows fall on, then drift and
-    KPIs of every day from the earliest touched one onwards.
+    last two partitioned by UTC day. A micro-batch recomputes the profiles of
+    the windows its rows fall in, reading only the archive folders of their
+    days and, through the pushed-down time range, mostly the files of those
+    windows; then it recomputes drift and KPIs from the earliest touched day
+    onwards, over the per-window profiles.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         accepted = ingest_batch(batch, batch_id, f"{root}/archive", f"{root}/quarantine",
                                 by_event_day=True)
-        # The days one micro-batch touches span its rows' event times, a
-        # bounded handful of dates; as literals they prune the archive scan.
-        touched = [r[0] for r in accepted.select("event_day").distinct().collect()]
+        # The windows one micro-batch touches span its rows' event times, a
+        # bounded set of hours; as literals they prune the archive scan.
+        touched = (tumble(accepted.select("event_day", "event_time"), width_seconds)
+                   .select("event_day", "window_start").distinct().collect())
         accepted.unpersist()
         if not touched:
             return
-        archive = spark.read.parquet(f"{root}/archive").filter(F.col("event_day").isin(touched))
-        rows = tumble(clean_measures(archive.select("event_time", *FIELDS)), width_seconds)
-        profile = K.window_profile(rows, "window_start")
-        replace_partitions(profile.withColumn("window_day", utc_day("window_start")),
-                           f"{root}/window_profile", ["window_day"])
+        days = sorted({r["event_day"] for r in touched})
+        windows = sorted({r["window_start"] for r in touched})
+        day_folders = [f"{root}/archive/event_day={d.isoformat()}" for d in days]
+        archive = spark.read.option("basePath", f"{root}/archive").parquet(*day_folders)
+        last_end = windows[-1] + dt.timedelta(seconds=width_seconds)
+        in_range = ((F.col("event_time") >= F.lit(windows[0]))
+                    & (F.col("event_time") < F.lit(last_end)))
+        rows = tumble(clean_measures(archive.filter(in_range).select("event_time", *FIELDS)),
+                      width_seconds).filter(F.col("window_start").isin(windows))
+        fresh = K.window_profile(rows, "window_start").withColumn(
+            "window_day", utc_day("window_start"))
+        replace_windows(fresh, f"{root}/window_profile", days)
         profiles = spark.read.parquet(f"{root}/window_profile").drop("window_day")
         wide = K.with_kpi_values(K.with_drift(profiles, "window_start"))
-        changed = wide.filter(utc_day("window_start") >= F.lit(min(touched)))
+        changed = wide.filter(utc_day("window_start") >= F.lit(days[0]))
         kpis = K.to_long_form(changed, ["window_start"]).withColumns({
             "window_end": F.timestamp_micros(F.unix_micros("window_start")
                                              + F.lit(width_seconds * MICROS_PER_SECOND)),
