@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,6 +24,7 @@ from tamperscope.functions.columns import utc_day
 from tamperscope.operators import kpis as K
 from tamperscope.operators.windows import FIELDS, HOUR, clean_measures, tumble
 from tamperscope.session import checkpoint_root
+from tamperscope.sources.tables import path_exists
 from tamperscope.streaming.ingest import dedup_deliveries, ingest_batch
 from tamperscope.streaming.runner import start
 from tamperscope.streaming.sinks import replace_partitions, write_batch
@@ -31,6 +32,33 @@ from tamperscope.streaming.sinks import replace_partitions, write_batch
 MICROS_PER_SECOND = 1_000_000
 
 
+#: Batch statistics are stored in folders of this many consecutive batch ids,
+#: so a batch reads its drift history from one or two folders instead of
+#: listing every batch the monitor ever ran.
+STATS_GROUP = 1000
+
+
+def recent_batches(spark: SparkSession, table: str, batch_id: int, count: int) -> DataFrame:
+    """The ``count`` statistics rows with the largest batch ids <= ``batch_id``.
+
+    Folders are read from the batch's own group backwards until they hold
+    enough rows; empty batches write no row, so a long idle spell only adds
+    folders to read, never changes the answer.
+    """
+    folders = []
+    group = batch_id // STATS_GROUP
+    while group >= 0:
+        folder = f"{table}/batch_group={group}"
+        if path_exists(spark, folder):
+            folders.append(folder)
+            rows = (spark.read.option("basePath", table).parquet(*folders)
+                    .filter(F.col("batch_id") <= batch_id))
+            if group == 0 or rows.limit(count).count() >= count:
+                return rows.orderBy(F.desc("batch_id")).limit(count).drop("batch_group")
+        group -= 1
+    raise FileNotFoundError(f"no statistics up to batch {batch_id} under {table}")
+
+
 def start_batch_monitor(messages: DataFrame, root: str, trigger: dict | None = None):
     """Archive each micro-batch and append its six KPIs (window = micro-batch).
 
@@ -48,11 +76,12 @@ def start_batch_monitor(messages: DataFrame, root: str, trigger: dict | None = N
             return
         rows = clean_measures(accepted.select(*FIELDS)).withColumn("batch_id", F.lit(batch_id).cast("long"))
         profile = K.window_profile(rows, "batch_id")
-        write_batch(profile.drop("batch_id"), f"{root}/batch_stats", batch_id)
+        stats = f"{root}/batch_stats"
+        write_batch(profile.drop("batch_id"), f"{stats}/batch_group={batch_id // STATS_GROUP}",
+                    batch_id)
         # Only this batch and the batches before it, so a replay sees the same
         # history; drift needs no more than DRIFT_HISTORY of them.
-        history = (spark.read.parquet(f"{root}/batch_stats").filter(F.col("batch_id") <= batch_id)
-                   .orderBy(F.desc("batch_id")).limit(K.DRIFT_HISTORY + 1))
+        history = recent_batches(spark, stats, batch_id, K.DRIFT_HISTORY + 1)
         drifted = K.with_drift(history, "batch_id").filter(F.col("batch_id") == batch_id)
         kpis = K.to_long_form(K.with_kpi_values(drifted), ["batch_id"])
         stamped = kpis.drop("batch_id").withColumns({

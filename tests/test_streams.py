@@ -149,3 +149,22 @@ def test_progress_rows_of_a_query(spark, odd, scratch):
     assert progress.agg(F.sum("num_input_rows")).first()[0] == spark.read.parquet(
         os.path.join(odd, "tx_archive.parquet")).count()
     assert batch_observations(progress).count() == 3
+
+
+def test_recent_batches_reach_back_across_groups(spark, scratch):
+    table = os.path.join(scratch, "batch_stats")
+    ids = [1, 2, 3, 999, 1000, 2500, 3001]
+    for b in ids:
+        spark.createDataFrame([(b * 1.0,)], "mean_price double").write.parquet(
+            f"{table}/batch_group={b // MON.STATS_GROUP}/batch_id={b}")
+
+    def got(batch_id, count):
+        return [r["batch_id"] for r in MON.recent_batches(spark, table, batch_id, count).collect()]
+
+    assert got(3001, 5) == [3001, 2500, 1000, 999, 3]
+    assert got(2500, 2) == [2500, 1000]
+    # a replay of an earlier batch ignores the batches written after it
+    assert got(1000, 3) == [1000, 999, 3]
+    assert got(3001, 20) == sorted(ids, reverse=True)
+    # group 4 holds nothing yet: the batch reads back into earlier groups
+    assert got(4100, 2) == [3001, 2500]
