@@ -31,8 +31,15 @@ def write_current(df: DataFrame, table: str) -> None:
 
 
 def replace_partitions(df: DataFrame, table: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df`` (dynamic overwrite).
+
+    The rows are first rebalanced on the partition columns, so a partition is
+    written by one task or, when it holds much more than the others, split
+    by adaptive execution across several; without it every task would write
+    a small file into every partition it holds a row of.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(table))
 
 
