@@ -15,6 +15,7 @@ from tamperscope.operators import kpis as K
 from tamperscope.operators.windows import FIELDS, HOUR, clean_measures, data_volume, tumble, window_stats
 from tamperscope.session import checkpoint_root, use_utc
 from tamperscope.sources.tables import ARCHIVE, is_folder, read_table
+from tamperscope.streaming.sinks import replace_partitions
 
 KPI_COLUMNS = ["window_start", "window_end", "kpi_name", "kpi_value", "threshold", "is_anomaly"]
 
@@ -192,8 +193,7 @@ def save_kpis(kpis: DataFrame, table: str) -> None:
         old = spark.read.parquet(table).filter(F.col("window_day").isin(days))
         kept = old.join(fresh.select("window_start").distinct(), "window_start", "left_anti")
         merged = kept.unionByName(fresh).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("window_day").parquet(table))
+    replace_partitions(merged, table, ["window_day"])
 
 
 def save_integrity_kpis(spark: SparkSession, folder: str, table: str) -> None:
