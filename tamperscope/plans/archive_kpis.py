@@ -42,6 +42,27 @@ def integrity_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpis_of_rows(hourly_rows(spark, folder))
 
 
+def category_integrity_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The six integrity KPIs per stored category and hourly window.
+
+    An attack aimed at one category is diluted in the all-rows KPIs; here each
+    category is scored against its own windows, and its drift compares a
+    window only with the earlier windows of the same category. Categories are
+    taken as stored (no case or space folding); a NULL category is a group of
+    its own, keyed by a flag so the per-window statistics still join on plain
+    equality. The statistics are partial aggregates, so a category holding
+    most rows costs no more than its number of windows.
+    """
+    rows = hourly_rows(spark, folder, extra=("category",)).withColumns({
+        "category_missing": F.col("category").isNull(),
+        "category": F.coalesce(F.col("category"), F.lit("")),
+    })
+    group = ["category", "category_missing"]
+    kpis = K.integrity_kpis(rows, [*group, "window_start"], order="window_start", partition=group)
+    return add_window_end(kpis).select(
+        F.when(~F.col("category_missing"), F.col("category")).alias("category"), *KPI_COLUMNS)
+
+
 def window_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, mean, sample deviation and maximum of price and quantity per window."""
     stats = window_stats(hourly_rows(spark, folder), "window_start")

@@ -23,6 +23,7 @@ WITH_SQL = {
     "running_totals": AK.running_totals,
     "tumble_windows": AK.tumble_windows,
     "user_integrity_kpis": AK.user_integrity_kpis,
+    "category_integrity_kpis": AK.category_integrity_kpis,
     "repair_price": PB.repair_price,
     "repair_quantity": PB.repair_quantity,
     "gate_price": PB.gate_price,
