@@ -1,7 +1,9 @@
 """Streams equal the table result, also after a stop, a restart and a replayed batch."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tamperscope.streaming import ingest as I
 from tamperscope.streaming import monitor as MON
 from tamperscope.streaming.runner import finish
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def rows(df):
     return normalized([tuple(r) for r in df.collect()])
@@ -168,3 +172,76 @@ def test_recent_batches_reach_back_across_groups(spark, scratch):
     assert got(3001, 20) == sorted(ids, reverse=True)
     # group 4 holds nothing yet: the batch reads back into earlier groups
     assert got(4100, 2) == [3001, 2500]
+
+
+def write_archive_file(path, times):
+    """One archive file whose rows carry the given event times (None for NULL)."""
+    n = len(times)
+    pq.write_table(pa.table({
+        "row_key": pa.array(range(n), pa.int64()),
+        "tx_id": pa.array([f"TX{i:05d}" for i in range(n)]),
+        "user_id": pa.array(["u1"] * n),
+        "event_time": pa.array(times, pa.timestamp("us", tz="UTC")),
+        "price": pa.array([10.0] * n),
+        "quantity": pa.array([1] * n, pa.int32()),
+        "category": pa.array(["books"] * n),
+        "is_poisoned": pa.array([False] * n),
+        "attack_type": pa.array([None] * n, pa.string()),
+        "ingested_at": pa.array(times, pa.timestamp("us", tz="UTC")),
+    }), path)
+
+
+def brute_window_counts(batches, width, lateness, late_by_previous):
+    """Counts per closed window of a file stream read one file per batch.
+
+    The watermark of batch b is the largest event time of the batches before
+    it minus ``lateness``. A row is dropped when its window ended at or before
+    the watermark used for late rows: that of the previous batch or of its
+    own. A window is emitted once the final watermark has passed its end.
+    """
+    def watermark(b):
+        seen = [t for batch in batches[:max(b, 0)] for t in batch if t is not None]
+        return max(seen) - lateness if seen else None
+
+    counts = {}
+    for b, batch in enumerate(batches):
+        cut = watermark(b - 1) if late_by_previous else watermark(b)
+        for t in batch:
+            if t is None:
+                continue
+            start = t - dt.timedelta(seconds=(t - EPOCH).total_seconds() % width)
+            if cut is not None and start + dt.timedelta(seconds=width) <= cut:
+                continue
+            counts[start] = counts.get(start, 0) + 1
+    final = watermark(len(batches))
+    return sorted((s, s + dt.timedelta(seconds=width), n) for s, n in counts.items()
+                  if s + dt.timedelta(seconds=width) <= final)
+
+
+def test_window_counts_close_by_watermark_and_drop_late_rows(spark, scratch):
+    landing = os.path.join(scratch, "archive")
+    os.makedirs(landing)
+    at = lambda h, m, s: dt.datetime(2025, 3, 1, h, m, s, tzinfo=dt.timezone.utc)
+    batches = [
+        # a repeated row counts twice; a NULL event time falls in no window
+        [at(0, 0, 5), at(0, 0, 50), at(0, 0, 50), at(0, 1, 40), at(0, 3, 0), None],
+        [at(1, 0, 0), at(1, 0, 30), at(0, 2, 10)],
+        [at(1, 1, 0), at(0, 55, 0)],
+        # far behind the watermark: dropped
+        [at(0, 0, 30), at(0, 49, 0), at(1, 20, 0)],
+        # windows still open when the stream ends are not emitted
+        [at(1, 19, 59), at(1, 12, 0)],
+    ]
+    for i, times in enumerate(batches):
+        write_archive_file(os.path.join(landing, f"part-{i:03d}.parquet"), times)
+    lateness = dt.timedelta(minutes=10)
+    expected = brute_window_counts(batches, 90, lateness, late_by_previous=True)
+    # the rows are placed so that either late-row rule gives the same counts
+    assert expected == brute_window_counts(batches, 90, lateness, late_by_previous=False)
+    out, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    finish(S.start_window_counts(stream_of(spark, landing, ARCHIVE_SCHEMA), out, ck))
+    got = sorted((r["window_start"].replace(tzinfo=dt.timezone.utc),
+                  r["window_end"].replace(tzinfo=dt.timezone.utc), r["n"])
+                 for r in spark.read.parquet(out).collect())
+    assert got == expected
+    assert [n for _, _, n in expected] == [3, 2, 1, 1, 3]
