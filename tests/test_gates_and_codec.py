@@ -112,3 +112,43 @@ def test_stamp_ingest_keeps_null_flags(spark):
     decoded = M.decode(df, keep=("topic_partition", "msg_offset"))
     stamped = M.stamp_ingest(decoded, F.lit(dt.datetime(2025, 3, 31))).first()
     assert stamped["row_key"] == "3-1099511627790" and stamped["is_poisoned"] is None
+
+
+def test_contract_and_quarantine_report_count_each_message_once(spark, scratch):
+    from tamperscope.plans import messages as PM
+    from tamperscope.sources.tables import MESSAGE_SCHEMA
+
+    ok = json.dumps({"tx_id": "1", "user_id": "u", "event_time": "2025-03-01T10:00:00Z"})
+    day1, day2 = dt.datetime(2025, 3, 1, 23, 59, 59), dt.datetime(2025, 3, 2, 0, 0, 1)
+    # (partition, offset, broker time, text); the same coordinates twice are a
+    # repeated delivery of one message
+    deliveries = [
+        (0, 1, day1, ok),
+        (0, 1, day1, ok),
+        (0, 2, day1, "not json"),
+        (0, 2, day1, "not json"),
+        (0, 3, day1, "{}"),
+        (0, 4, day2, json.dumps({"user_id": "u", "event_time": "2025-03-01T10:00:00Z"})),
+        (1, 4, day2, json.dumps({"tx_id": "2", "event_time": "2025-03-01T10:00:00Z"})),
+        (1, 5, day2, json.dumps({"tx_id": "3", "user_id": "u", "event_time": "yesterday"})),
+        (1, 6, day2, json.dumps({"tx_id": "4", "user_id": "u",
+                                 "event_time": "2025-03-01T10:00:00Z", "category": "c" * 51})),
+        (1, 7, day2, None),
+        (1, 8, day2, "not json"),
+    ]
+    spark.createDataFrame([(o, p, t, v) for p, o, t, v in deliveries], MESSAGE_SCHEMA).write.parquet(
+        f"{scratch}/tx_messages.parquet")
+
+    reasons = {(r["topic_partition"], r["msg_offset"]): r["reject_reason"]
+               for r in PM.check_archive_contract(spark, scratch).collect()}
+    assert PM.check_archive_contract(spark, scratch).count() == len(reasons) == 9
+    assert reasons == {(0, 1): None, (0, 2): "malformed", (0, 3): "empty", (0, 4): "missing_tx_id",
+                       (1, 4): "missing_user_id", (1, 5): "bad_event_time", (1, 6): "too_long",
+                       (1, 7): "empty", (1, 8): "malformed"}
+
+    report = {(r["day"].isoformat(), r["reason"]): r["messages"]
+              for r in PM.quarantine_report(spark, scratch).collect()}
+    assert report == {("2025-03-01", "malformed"): 1, ("2025-03-01", "empty"): 1,
+                      ("2025-03-02", "missing_tx_id"): 1, ("2025-03-02", "missing_user_id"): 1,
+                      ("2025-03-02", "bad_event_time"): 1, ("2025-03-02", "too_long"): 1,
+                      ("2025-03-02", "empty"): 1, ("2025-03-02", "malformed"): 1}
