@@ -245,3 +245,35 @@ def test_window_counts_close_by_watermark_and_drop_late_rows(spark, scratch):
                  for r in spark.read.parquet(out).collect())
     assert got == expected
     assert [n for _, _, n in expected] == [3, 2, 1, 1, 3]
+
+
+def test_batch_monitor_kpis_equal_table_kpis_per_batch(spark, odd, scratch):
+    from tamperscope.operators import kpis as K
+    from tamperscope.operators.windows import clean_measures
+
+    landing = os.path.join(scratch, "messages")
+    files = split_into_files(os.path.join(odd, "tx_messages.parquet"), landing, 4, "msg_timestamp")
+    root = os.path.join(scratch, "monitor")
+
+    def run():
+        finish(MON.start_batch_monitor(stream_of(spark, landing, MESSAGE_SCHEMA), root))
+
+    for path, part in files[:2]:
+        pq.write_table(part, path)
+    run()
+    for path, part in files[2:]:
+        pq.write_table(part, path)
+    run()
+    drop_last_commit(f"{root}/_checkpoint")
+    run()
+
+    archive = spark.read.parquet(f"{root}/archive")
+    accepted = PM.ingest_messages_batch(spark, odd)
+    assert archive.count() == accepted.count()
+    assert archive.select("batch_id").distinct().count() == 4
+    expected = K.integrity_kpis(clean_measures(archive.select("batch_id", "price", "quantity")),
+                                "batch_id")
+    got = spark.read.parquet(f"{root}/kpis").select(
+        "batch_id", "kpi_name", "kpi_value", "threshold", "is_anomaly")
+    assert got.count() == 6 * 4
+    assert rows(got) == rows(expected)
