@@ -18,6 +18,7 @@ from tamperscope.streaming import archive_streams as S
 from tamperscope.streaming import ingest as I
 from tamperscope.streaming import monitor as MON
 from tamperscope.streaming.runner import finish
+from tamperscope.streaming.sinks import read_keyed
 
 KPI_COLUMNS = ["window_start", "window_end", "kpi_name", "kpi_value", "threshold", "is_anomaly"]
 
@@ -74,6 +75,15 @@ def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/counts")
 
 
+def stream_window_counts_final(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per 90-second event-time window once the stream is drained,
+    windows still open included; rows behind the watermark are not counted."""
+    root = run_folder(spark, "window-counts-final")
+    finish(S.start_window_counts_final(_source(spark, folder, ARCHIVE), f"{root}/counts",
+                                       f"{root}/_checkpoint"))
+    return read_keyed(spark, f"{root}/counts").select("window_start", "window_end", "n")
+
+
 def monitor_event_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly integrity KPIs kept by the replayable event-time monitor."""
     root = run_folder(spark, "event-monitor")

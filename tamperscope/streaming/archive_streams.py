@@ -1,5 +1,6 @@
 """Streams over the transaction archive: running gate totals, each user's
-latest accepted values, drift per event-time window and watermarked counts."""
+latest accepted values, drift per event-time window and watermarked counts
+(of closed windows, or of every window kept current)."""
 
 from __future__ import annotations
 
@@ -88,6 +89,27 @@ def start_window_counts(tx: DataFrame, out: str, checkpoint: str, width: str = "
     return start(writer, checkpoint, trigger)
 
 
+def start_window_counts_final(tx: DataFrame, out: str, checkpoint: str, width: str = "90 seconds",
+                              lateness: str = COUNT_LATENESS, trigger: dict | None = None):
+    """Transactions per event-time window, open windows included.
+
+    In update mode a micro-batch emits only the windows whose count changed;
+    they replace their rows in a table keyed by window start, so the table
+    always holds the latest count of every window, whether or not the
+    watermark has passed it. Rows behind the watermark are dropped, and the
+    state of windows it has passed is released.
+    """
+    counts = (tx.withWatermark("event_time", lateness)
+              .groupBy(F.window("event_time", width)).agg(F.count(F.lit(1)).alias("n"))
+              .select(F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), "n"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(batch, out, "window_start")
+
+    return start(counts.writeStream.outputMode("update").foreachBatch(each), checkpoint, trigger)
+
+
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """The table of each user's latest accepted row."""
     return read_keyed(spark, table)

@@ -36,9 +36,13 @@ def replace_partitions(df: DataFrame, table: str, partition_by: list[str]) -> No
     The rows are first rebalanced on the partition columns, so a partition is
     written by one task or, when it holds much more than the others, split
     by adaptive execution across several; without it every task would write
-    a small file into every partition it holds a row of.
+    a small file into every partition it holds a row of. Micro-batches of a
+    stream run without adaptive execution, which ignores the rebalance hint;
+    there the rows are hash-partitioned on the partition columns instead.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+    aqe = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    spread = df.hint("rebalance", *partition_by) if aqe else df.repartition(*partition_by)
+    (spread.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(table))
 

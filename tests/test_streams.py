@@ -191,13 +191,14 @@ def write_archive_file(path, times):
     }), path)
 
 
-def brute_window_counts(batches, width, lateness, late_by_previous):
-    """Counts per closed window of a file stream read one file per batch.
+def brute_window_counts(batches, width, lateness, late_by_previous, closed_only=True):
+    """Counts per window of a file stream read one file per batch.
 
     The watermark of batch b is the largest event time of the batches before
     it minus ``lateness``. A row is dropped when its window ended at or before
     the watermark used for late rows: that of the previous batch or of its
-    own. A window is emitted once the final watermark has passed its end.
+    own. With ``closed_only`` a window is emitted once the final watermark
+    has passed its end; otherwise every window with a counted row is.
     """
     def watermark(b):
         seen = [t for batch in batches[:max(b, 0)] for t in batch if t is not None]
@@ -215,14 +216,14 @@ def brute_window_counts(batches, width, lateness, late_by_previous):
             counts[start] = counts.get(start, 0) + 1
     final = watermark(len(batches))
     return sorted((s, s + dt.timedelta(seconds=width), n) for s, n in counts.items()
-                  if s + dt.timedelta(seconds=width) <= final)
+                  if not closed_only or s + dt.timedelta(seconds=width) <= final)
 
 
-def test_window_counts_close_by_watermark_and_drop_late_rows(spark, scratch):
-    landing = os.path.join(scratch, "archive")
-    os.makedirs(landing)
-    at = lambda h, m, s: dt.datetime(2025, 3, 1, h, m, s, tzinfo=dt.timezone.utc)
-    batches = [
+def at(h, m, s):
+    return dt.datetime(2025, 3, 1, h, m, s, tzinfo=dt.timezone.utc)
+
+
+WATERMARK_BATCHES = [
         # a repeated row counts twice; a NULL event time falls in no window
         [at(0, 0, 5), at(0, 0, 50), at(0, 0, 50), at(0, 1, 40), at(0, 3, 0), None],
         [at(1, 0, 0), at(1, 0, 30), at(0, 2, 10)],
@@ -231,7 +232,19 @@ def test_window_counts_close_by_watermark_and_drop_late_rows(spark, scratch):
         [at(0, 0, 30), at(0, 49, 0), at(1, 20, 0)],
         # windows still open when the stream ends are not emitted
         [at(1, 19, 59), at(1, 12, 0)],
-    ]
+]
+
+
+def counted_windows(spark, table):
+    return sorted((r["window_start"].replace(tzinfo=dt.timezone.utc),
+                   r["window_end"].replace(tzinfo=dt.timezone.utc), r["n"])
+                  for r in spark.read.parquet(table).collect())
+
+
+def test_window_counts_close_by_watermark_and_drop_late_rows(spark, scratch):
+    landing = os.path.join(scratch, "archive")
+    os.makedirs(landing)
+    batches = WATERMARK_BATCHES
     for i, times in enumerate(batches):
         write_archive_file(os.path.join(landing, f"part-{i:03d}.parquet"), times)
     lateness = dt.timedelta(minutes=10)
@@ -240,13 +253,36 @@ def test_window_counts_close_by_watermark_and_drop_late_rows(spark, scratch):
     assert expected == brute_window_counts(batches, 90, lateness, late_by_previous=False)
     out, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
     finish(S.start_window_counts(stream_of(spark, landing, ARCHIVE_SCHEMA), out, ck))
-    got = sorted((r["window_start"].replace(tzinfo=dt.timezone.utc),
-                  r["window_end"].replace(tzinfo=dt.timezone.utc), r["n"])
-                 for r in spark.read.parquet(out).collect())
-    assert got == expected
+    assert counted_windows(spark, out) == expected
     assert [n for _, _, n in expected] == [3, 2, 1, 1, 3]
 
 
+def test_final_window_counts_keep_open_windows_and_survive_replay(spark, scratch):
+    landing = os.path.join(scratch, "archive")
+    os.makedirs(landing)
+    batches = WATERMARK_BATCHES
+    lateness = dt.timedelta(minutes=10)
+    expected = brute_window_counts(batches, 90, lateness, True, closed_only=False)
+    assert expected == brute_window_counts(batches, 90, lateness, False, closed_only=False)
+    out, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+
+    def run():
+        finish(S.start_window_counts_final(stream_of(spark, landing, ARCHIVE_SCHEMA), out, ck))
+
+    for i, times in enumerate(batches[:3]):
+        write_archive_file(os.path.join(landing, f"part-{i:03d}.parquet"), times)
+    run()
+    for i, times in enumerate(batches[3:], start=3):
+        write_archive_file(os.path.join(landing, f"part-{i:03d}.parquet"), times)
+    run()
+    drop_last_commit(ck)
+    run()
+    got = counted_windows(spark, out)
+    assert got == expected
+    # the two windows still open at the end are there
+    assert [n for _, _, n in expected] == [3, 2, 1, 1, 3, 1, 2]
+
+
 def test_batch_monitor_kpis_equal_table_kpis_per_batch(spark, odd, scratch):
     from tamperscope.operators import kpis as K
     from tamperscope.operators.windows import clean_measures
