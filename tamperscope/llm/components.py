@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamperscope.session import checkpoint_root
+from tamperscope.session import checkpoint_root, run_folder
 
 
 def frozen(df: DataFrame) -> DataFrame:
@@ -15,6 +15,13 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like ``frozen``, but as compressed Parquet, for wide or text rows."""
+    target = run_folder(df.sparkSession, name)
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected ``edges`` (a, b).
 
@@ -45,6 +52,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .unionByName(stars.select(F.col("b").alias("node"), F.col("b").alias("component")))
             .distinct())
 
-
-def empty_edges(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "a bigint, b bigint")
