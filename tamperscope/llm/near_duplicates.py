@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamperscope.llm.arrays import mix, ragged, shingles, slices
@@ -117,8 +117,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ``percent`` of their union, which is always confirmed on the full sets. Texts with
     equal sets form one class and are compared once. component_id is the smallest doc_id
     reachable over links. Null, empty and blank texts have no shingles and stay alone;
-    repeated rows share a component; rows without a doc_id have a null component and
-    are kept.
+    repeated rows share a component; where one doc_id has several texts, links are
+    confirmed on one of them, always the same. Rows without a doc_id have a null component
+    and are kept.
     """
     kinds = "n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>"
     signed = frozen(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
@@ -132,7 +133,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("rep"), "text")
     sets = frozen(texts.join(wanted, "rep", "left_semi").mapInArrow(
         lambda batches: _shingle_sets(batches, shingle_words), "rep bigint, shingles array<bigint>")
-        .dropDuplicates(["rep"]))
+        .groupBy("rep").agg(F.max("shingles").alias("shingles")))
     links = (pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a")
              .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b")
              .mapInArrow(lambda batches: _linked(batches, percent), "a bigint, b bigint"))
@@ -145,6 +146,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def keep_one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` without the near duplicates of a document with a smaller doc_id.
+
+    All columns stay. Of rows that repeat a doc_id one stays; rows without one all stay.
+    """
+    kept = near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id").distinct()
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.filter("doc_id is null")))
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` on 3-word shingles at 85 % similarity."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), 3, 85)
