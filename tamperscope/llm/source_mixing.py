@@ -21,6 +21,8 @@ FIT_ROWS = 5_000
 MAX_CELLS = 200_000
 #: Shares of languages in the mix; languages that are not named keep their own share.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
+#: Share of all tokens that the mix holds.
+KEEP = 0.5
 #: Sources and topics get shares in proportion to their tokens raised to this power.
 FLATTEN = 0.9
 
@@ -98,11 +100,13 @@ def _targets(names: list, group: np.ndarray, tokens: np.ndarray, shares: Shares
     return wanted / wanted.sum()
 
 
-def keep_probabilities(cells: list, shares: tuple[Shares | None, Shares | None, Shares | None]) -> list[float]:
+def keep_probabilities(cells: list, shares: tuple[Shares | None, Shares | None, Shares | None],
+                       keep: float = KEEP) -> list[float]:
     """For rows (source, lang, topic, tokens): the chance to keep a document of each cell.
 
-    Raked factors divided by the largest one, so that no document is needed twice and the
-    expected token shares are the targets.
+    Raked factors, scaled so that a share ``keep`` of all tokens is expected to stay. No
+    document is taken twice: a cell that is scarcer than its target is kept whole, and the
+    others make up for it. The smaller ``keep``, the closer the mix comes to its targets.
     """
     tokens = np.array([cell[3] for cell in cells], dtype=float)
     if not tokens.sum():
@@ -115,7 +119,12 @@ def keep_probabilities(cells: list, shares: tuple[Shares | None, Shares | None,
         targets.append(_targets(names, groups[-1], tokens, shares[k]))
     factors = rake(tokens, groups, targets)
     factors[tokens == 0] = factors[tokens > 0].max()
-    return (factors / factors.max()).tolist()
+    low, high = 0.0, 1 / max(factors[factors > 0].min(), 1e-300)
+    for _ in range(100):
+        scale = (low + high) / 2
+        enough = (np.minimum(1, scale * factors) * tokens).sum() >= keep * tokens.sum()
+        low, high = (low, scale) if enough else (scale, high)
+    return np.minimum(1, high * factors).tolist()
 
 
 def mixed(docs: DataFrame, sources: Shares | None = None, languages: Shares | None = LANGUAGE_SHARES,
