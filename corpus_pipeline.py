@@ -9,6 +9,7 @@ failed stage repeated from its input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tamperscope.llm.byte_pairs import token_digests
 from tamperscope.llm.near_duplicates import keep_one_per_group
@@ -30,7 +31,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def private_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The same documents with pseudonyms for private data."""
-    return hide_private_data(docs)
+    return hide_private_data(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
