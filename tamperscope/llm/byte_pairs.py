@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamperscope.llm.token_pieces import ColumnEncoder, rank_encoder, tokenizer_folder
+from tamperscope.llm.token_pieces import rank_column_encoder, tokenizer_folder
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Characters that a chunk owns, and those it shares with the next one.
@@ -49,8 +49,8 @@ def _own_part(text: str, number: int, last: bool) -> str:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
-    encode, token = rank_encoder(ranks)
-    encoder, decoder = ColumnEncoder(encode), Decoder([token(i) for i in range(ranks.count(b"\n"))])
+    encoder, tokens = rank_column_encoder(ranks)
+    decoder = Decoder(tokens)
     for batch in batches:
         if "number" in batch.schema.names:
             texts = pa.array(map(_own_part, batch["text"].to_pylist(), batch["number"].to_pylist(),

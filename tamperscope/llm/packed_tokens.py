@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamperscope.llm.token_pieces import ColumnEncoder, json_encoder, tokenizer_folder
+from tamperscope.llm.token_pieces import json_column_encoder, tokenizer_folder
 from tamperscope.session import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
-LANES, STEPS = 64, 1024
+LANES, STEPS = 256, 256
 BLOCK = LANES * STEPS
 #: A row is closed once its documents hold this many ids.
 ROW_IDS = 2_000_000
@@ -118,7 +118,7 @@ _ROW = "part int, first bigint, n_ids bigint, doc_ids array<bigint>, counts arra
 
 
 def _packed(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder = ColumnEncoder(json_encoder(tokenizer))
+    encoder = json_column_encoder(tokenizer)
     docs: list = []
     parts: list[np.ndarray] = []
     counts: list[np.ndarray] = []
@@ -169,7 +169,8 @@ def write_tokens(docs: DataFrame, target: str, folder: str | None = None) -> Non
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for number in range(len(batch)):
+            row = batch.slice(number, 1).to_pylist()[0]
             ids = unpack(row["payload"])
             ends = np.cumsum(row["counts"])
             starts = np.concatenate(([0], ends[:-1]))

@@ -1,8 +1,8 @@
 """Encode whole columns of texts with a byte-level BPE tokenizer, one distinct piece once.
 
 Such a tokenizer first cuts a text into pre-tokens and encodes each on its own. Where a
-space, tab or line end follows a visible character, a pre-token always ends, whatever
-stands before or after. Texts are cut there; every distinct piece of a slice goes through
+space, tab or line end follows a visible character, or punctuation a letter, a pre-token
+always ends, whatever stands before or after. Texts are cut there; every distinct piece of a slice goes through
 the tokenizer library once, and its ids are then laid out for all its occurrences.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -17,15 +18,17 @@ import pyarrow as pa
 
 from tamperscope.llm.arrays import utf8
 
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 6_000_000
 #: Pieces whose ids are remembered from slice to slice; forgotten all at once when full.
-MEMORY = 600_000
+MEMORY = 800_000
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _GAP = np.zeros(256, dtype=bool)
 _GAP[[32, 9, 10, 11, 12, 13]] = True
 #: May end a visible character: ASCII from "!", or the second byte of a letter such as "é".
 _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[33:127] = True
+_LETTER = np.isin(np.arange(256), list(range(65, 91)) + list(range(97, 123)))
+_OTHER = ~_LETTER & (np.arange(256) < 128)
 _LEAD = np.zeros(256, dtype=bool)
 _LEAD[0xC3:0xE0] = True
 
@@ -49,18 +52,19 @@ def rank_encoder(ranks_file: bytes) -> tuple[Encoder, Callable[[int], bytes]]:
 def json_encoder(tokenizer_json: str) -> Encoder:
     """Encoder for a tokenizers-library JSON description."""
     from tokenizers import Tokenizer
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def piece_edges(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Byte positions where a pre-token certainly ends: at the row offsets ``rows``, and
-    wherever a gap follows a visible character."""
+    wherever a gap follows a visible character or anything else in ASCII a letter."""
     edge = np.zeros(len(data) + 1, dtype=bool)
     if len(data) > 1:
         visible = _VISIBLE[data[:-1]]
         visible[1:] |= _LEAD[data[:-2]] & (data[1:-1] >= 0x80)
-        edge[1:-1] = _GAP[data[1:]] & visible
+        edge[1:-1] = (_GAP[data[1:]] & visible) | (_LETTER[data[:-1]] & _OTHER[data[1:]])
     edge[rows] = True
     return np.flatnonzero(edge)
 
@@ -70,14 +74,25 @@ class ColumnEncoder:
 
     def __init__(self, encode: Encoder):
         self.encode = encode
-        self.memory: dict[bytes, list[int]] = {}
-
-    def _ids(self, pieces: list[bytes]) -> list[list[int]]:
-        if len(self.memory) > MEMORY:
-            self.memory.clear()
-        fresh = [piece for piece in pieces if piece not in self.memory]
-        self.memory.update(zip(fresh, self.encode([piece.decode() for piece in fresh])))
-        return [self.memory[piece] for piece in pieces]
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[bytes, int] = {}
+        self.flat, self.firsts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _numbers(self, pieces: list[bytes]) -> np.ndarray:
+        """Where the ids of each piece are; new pieces are encoded first."""
+        if len(self.numbers) > MEMORY:
+            self.forget()
+        fresh = [piece for piece in pieces if piece not in self.numbers]
+        self.numbers.update(zip(fresh, range(len(self.sizes), len(self.sizes) + len(fresh))))
+        for low in range(0, len(fresh), 50_000):
+            found = self.encode([piece.decode() for piece in fresh[low:low + 50_000]])
+            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
+            self.firsts = np.concatenate((self.firsts, len(self.flat) + np.cumsum(sizes) - sizes))
+            self.flat, self.sizes = np.concatenate((self.flat, flat)), np.concatenate((self.sizes, sizes))
+        return np.fromiter(map(self.numbers.__getitem__, pieces), dtype=np.int64, count=len(pieces))
 
     def slices(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For row ranges of about SLICE_BYTES: first row, end row, all ids, id offsets of the rows."""
@@ -91,12 +106,23 @@ class ColumnEncoder:
             edges = piece_edges(block, rows)
             known = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(block)]).dictionary_encode()
-            which = known.indices.to_numpy()
-            found = self._ids(known.dictionary.to_pylist())
-            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
-            counts = sizes[which]
+            which = self._numbers(known.dictionary.to_pylist())[known.indices.to_numpy()]
+            counts = self.sizes[which]
             ends = np.concatenate(([0], np.cumsum(counts)))
-            ids = flat[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts)]
+            shift = (self.firsts[which] - ends[:-1]).astype(np.int32)
+            ids = self.flat[np.arange(ends[-1], dtype=np.int32) + np.repeat(shift, counts)]
             yield start, end, ids, ends[np.searchsorted(edges, rows)]
             start = end
+
+
+@lru_cache(maxsize=1)
+def json_column_encoder(tokenizer_json: str) -> ColumnEncoder:
+    """One encoder per Python worker, so that its memory outlives a task."""
+    return ColumnEncoder(json_encoder(tokenizer_json))
+
+
+@lru_cache(maxsize=1)
+def rank_column_encoder(ranks_file: bytes) -> tuple[ColumnEncoder, list[bytes]]:
+    """Likewise for a .tiktoken file; also the bytes of every id."""
+    encode, token = rank_encoder(ranks_file)
+    return ColumnEncoder(encode), [token(i) for i in range(ranks_file.count(b"\n"))]
