@@ -53,8 +53,9 @@ def _schema(rows: DataFrame, more: str) -> StructType:
 
 def topic_centres(docs: DataFrame, topics: int = TOPICS, fit_rows: int = FIT_ROWS) -> np.ndarray:
     """Centres of ``topics`` clusters of word profiles, fitted on at most ``fit_rows`` documents."""
-    chosen = (docs.filter(F.length("text") > 0).select("doc_id", "text")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).select(F.struct("text").alias("row")).limit(fit_rows))
+    ids = (docs.filter(F.col("doc_id").isNotNull() & (F.length("text") > 0)).select("doc_id").distinct()
+           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select(F.struct("text").alias("row"))
     profiles = (chosen.mapInArrow(lambda batches: _profiles(batches, None), _schema(chosen, "tokens bigint, found array<double>"))
                 .select(array_to_vector("found").alias("features")).cache())
     try:
