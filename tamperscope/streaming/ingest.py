@@ -2,9 +2,8 @@
 
 Repeated deliveries (same topic partition and offset, identical rows) are
 dropped by Spark's streaming deduplication, whose keys are kept in the
-checkpoint and expire once the broker-time watermark has passed them; a
-repeat always carries the broker time of its first delivery, so a repeat
-that arrives after expiry is behind the watermark and dropped as late.
+checkpoint. Keys never expire: partitions are read at different speeds and a
+restart can read far back, so no broker time tells that a message is a repeat.
 Each micro-batch then writes its quarantined and accepted rows into its own
 batch partition, so a replayed batch rewrites the same rows.
 """
@@ -20,15 +19,14 @@ from tamperscope.streaming.runner import finish, start
 from tamperscope.streaming.sinks import replace_partitions, write_batch
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
-#: How long deduplication keys are kept, in broker time.
-DEDUP_HORIZON = "3 days"
 
 
-def dedup_deliveries(messages: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Keep each (topic_partition, msg_offset) once, in a stream or a table."""
-    if messages.isStreaming:
-        return (messages.withWatermark("msg_timestamp", horizon)
-                .dropDuplicatesWithinWatermark(MESSAGE_KEY))
+def dedup_deliveries(messages: DataFrame) -> DataFrame:
+    """Keep each (topic_partition, msg_offset) once, in a stream or a table, in any order.
+
+    A stream keeps one key per message in its state; for long-running streams choose the
+    RocksDB state store, which holds it on disk.
+    """
     return messages.dropDuplicates(MESSAGE_KEY)
 
 

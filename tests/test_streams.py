@@ -313,3 +313,20 @@ def test_batch_monitor_kpis_equal_table_kpis_per_batch(spark, odd, scratch):
         "batch_id", "kpi_name", "kpi_value", "threshold", "is_anomaly")
     assert got.count() == 6 * 4
     assert rows(got) == rows(expected)
+
+
+def test_first_deliveries_survive_any_order(spark, sf001, scratch):
+    """Partitions read one after the other, newest first: nothing is late."""
+    from tamperscope.streaming.ingest import dedup_deliveries, start_dedup
+    from tamperscope.streaming.runner import finish
+    messages = spark.read.parquet(f"{sf001}/tx_messages.parquet")
+    partitions = sorted(r[0] for r in messages.select("topic_partition").distinct().collect())
+    for partition in partitions:
+        part = messages.filter(messages.topic_partition == partition)
+        for newest in (True, False):
+            cut = part.approxQuantile("msg_offset", [0.5], 0.01)[0]
+            half = part.filter(part.msg_offset > cut) if newest else part.filter(part.msg_offset <= cut)
+            half.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+            stream = spark.readStream.schema(messages.schema).parquet(f"{scratch}/in")
+            finish(start_dedup(stream, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert spark.read.parquet(f"{scratch}/out").count() == dedup_deliveries(messages).count()
