@@ -16,10 +16,10 @@ from tamperscope.plans.publishing import accepted_archive
 from tamperscope.session import use_utc
 from tamperscope.sources.tables import ARCHIVE, read_table, spread
 
-AS_OF = dt.datetime(2025, 3, 31, 0, 0, 0)
+AS_OF = dt.datetime(2025, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 RECENT = dt.timedelta(minutes=15)
-LOOKUP_START = dt.datetime(2025, 3, 10, 0, 0, 0)
-LOOKUP_END = dt.datetime(2025, 3, 11, 0, 0, 0)
+LOOKUP_START = dt.datetime(2025, 3, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
+LOOKUP_END = dt.datetime(2025, 3, 11, 0, 0, 0, tzinfo=dt.timezone.utc)
 #: A row stored more than this many seconds after its event time is late.
 LATE_AFTER_SECONDS = 300
 #: Relative standard deviation of the distinct-user estimate.

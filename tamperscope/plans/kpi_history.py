@@ -16,11 +16,11 @@ from tamperscope.session import use_utc
 from tamperscope.sources.tables import KPI_HISTORY, read_table
 
 #: The instant the dashboard answers for, and its trailing range.
-AS_OF = dt.datetime(2025, 3, 31, 0, 0, 0)
+AS_OF = dt.datetime(2025, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 LOOKBACK = dt.timedelta(days=1)
 #: The day looked up by the lookup job.
-LOOKUP_START = dt.datetime(2025, 3, 10, 0, 0, 0)
-LOOKUP_END = dt.datetime(2025, 3, 11, 0, 0, 0)
+LOOKUP_START = dt.datetime(2025, 3, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
+LOOKUP_END = dt.datetime(2025, 3, 11, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ MESSAGE_KEY = ["topic_partition", "msg_offset"]
 DECODED_COLUMNS = [*MESSAGE_KEY, *M.FIELD_NAMES, "corrupt"]
 
 #: Ingest instant used when stamping decoded messages without a live clock.
-DEFAULT_INGEST_INSTANT = dt.datetime(2025, 3, 31, 0, 0, 0)
+DEFAULT_INGEST_INSTANT = dt.datetime(2025, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,12 +18,12 @@ from tamperscope.operators.ordered import counter_increase as counter_increase_o
 from tamperscope.session import use_utc
 from tamperscope.sources.tables import GAUGES, KPI_HISTORY, LATENCY, PROGRESS, read_table
 
-AS_OF = dt.datetime(2025, 3, 31, 0, 0, 0)
+AS_OF = dt.datetime(2025, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 #: Upper bounds of the duration histogram buckets, in seconds.
 HISTOGRAM_BOUNDS = (0.01, 0.05, 0.1, 0.5, 1.0, 5.0, float("inf"))
 #: Hourly ticks of the trailing-mean report.
-TRAILING_FIRST_TICK = dt.datetime(2025, 3, 3, 1, 0, 0)
-TRAILING_LAST_TICK = dt.datetime(2025, 3, 31, 0, 0, 0)
+TRAILING_FIRST_TICK = dt.datetime(2025, 3, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
+TRAILING_LAST_TICK = dt.datetime(2025, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 #: Sampling grid of gauges and counters: every 15 s over the last 15 minutes.
 SAMPLE_STEP_SECONDS = 15
 SAMPLE_RANGE = dt.timedelta(minutes=15)

@@ -69,7 +69,7 @@ def start_batch_monitor(messages: DataFrame, root: str, trigger: dict | None = N
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         t0 = time.time()
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        started = dt.datetime.now(dt.timezone.utc)
         accepted = ingest_batch(batch, batch_id, f"{root}/archive", f"{root}/quarantine")
         if accepted.isEmpty():
             accepted.unpersist()
@@ -92,7 +92,7 @@ def start_batch_monitor(messages: DataFrame, root: str, trigger: dict | None = N
         write_batch(stamped, f"{root}/kpis", batch_id)
         accepted.unpersist()
         obs = spark.createDataFrame(
-            [("window", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), time.time() - t0)],
+            [("window", dt.datetime.now(dt.timezone.utc), time.time() - t0)],
             "metric string, observed_at timestamp, seconds double")
         write_batch(obs, f"{root}/observations", batch_id)
 
@@ -140,19 +140,20 @@ def start_event_window_monitor(messages: DataFrame, root: str, width_seconds: in
         # The windows one micro-batch touches span its rows' event times, a
         # bounded set of hours; as literals they prune the archive scan.
         touched = (tumble(accepted.select("event_day", "event_time"), width_seconds)
-                   .select("event_day", "window_start").distinct().collect())
+                   .select("event_day", F.unix_micros("window_start").alias("start")).distinct().collect())
         accepted.unpersist()
         if not touched:
             return
         days = sorted({r["event_day"] for r in touched})
-        windows = sorted({r["window_start"] for r in touched})
+        # Microseconds since 1970: datetimes would pass through the driver's time zone.
+        windows = sorted({r["start"] for r in touched})
         day_folders = [f"{root}/archive/event_day={d.isoformat()}" for d in days]
         archive = spark.read.option("basePath", f"{root}/archive").parquet(*day_folders)
-        last_end = windows[-1] + dt.timedelta(seconds=width_seconds)
-        in_range = ((F.col("event_time") >= F.lit(windows[0]))
-                    & (F.col("event_time") < F.lit(last_end)))
+        last_end = windows[-1] + width_seconds * MICROS_PER_SECOND
+        in_range = ((F.col("event_time") >= F.timestamp_micros(F.lit(windows[0])))
+                    & (F.col("event_time") < F.timestamp_micros(F.lit(last_end))))
         rows = tumble(clean_measures(archive.filter(in_range).select("event_time", *FIELDS)),
-                      width_seconds).filter(F.col("window_start").isin(windows))
+                      width_seconds).filter(F.unix_micros("window_start").isin(windows))
         fresh = K.window_profile(rows, "window_start").withColumn(
             "window_day", utc_day("window_start"))
         replace_windows(fresh, f"{root}/window_profile", days)

@@ -18,7 +18,7 @@ PROGRESS_COLUMNS = ("feed string, run_id string, batch_id bigint, trigger_at tim
 
 
 def _instant(text: str) -> dt.datetime:
-    return dt.datetime.strptime(text.rstrip("Z")[:26], "%Y-%m-%dT%H:%M:%S.%f")
+    return dt.datetime.strptime(text.rstrip("Z")[:26], "%Y-%m-%dT%H:%M:%S.%f").replace(tzinfo=dt.timezone.utc)
 
 
 def progress_rows(spark: SparkSession, query: StreamingQuery, feed: str) -> DataFrame:
