@@ -13,7 +13,7 @@ from tamperscope.llm.arrays import mix, ragged, shingles, slices
 from tamperscope.llm.components import connected_components, frozen
 
 BANDS, ROWS = 24, 5
-#: Buckets of up to this many texts are compared pair by pair, larger ones through hubs.
+#: Buckets of up to this many texts are compared pair by pair, larger ones through hubs first.
 PAIRWISE = 12
 
 
@@ -53,14 +53,17 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), best.shape[:2]).copy()
             for row in range(ROWS):
                 keys = mix(keys * np.uint64(31) + best[:, :, row])
+            bits = np.zeros((len(counts), 128), dtype=np.uint8)
+            bits[:, :BANDS * ROWS] = (best & np.uint64(1)).reshape(len(counts), -1)
+            sketches = np.packbits(bits, axis=1).view(np.int64)
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(x)))
                     for x in (mix(sets), mix(sets ^ np.uint64(0x5BF03635AA1F3F2D)))]
             prints = [(x[offsets[1:]] - x[offsets[:-1]]).view(np.int64) for x in sums]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(start, end - start), pa.array(counts, pa.int64()),
-                 pa.array(prints[0]), pa.array(prints[1]),
+                 pa.array(prints[0]), pa.array(prints[1]), pa.array(sketches[:, 0]), pa.array(sketches[:, 1]),
                  ragged(keys.reshape(-1).view(np.int64), np.arange(len(counts) + 1) * BANDS, pa.int64())],
-                names=["doc_id", "n_shingles", "print_a", "print_b", "bands"])
+                names=["doc_id", "n_shingles", "print_a", "print_b", "sketch_a", "sketch_b", "bands"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -86,16 +89,25 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield batch.select(["a", "b"]).filter(pa.array(good))
 
 
-def candidate_pairs(buckets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) worth comparing, from rows (key, rep, n_shingles).
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """Rows (key, rep, size) of all buckets that hold several texts."""
+    buckets = classes.select(F.explode("bands").alias("key"), "rep")
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+    return frozen(buckets.join(sizes, "key"))
+
+
+def _ordered_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) to compare first.
 
     In a small bucket all pairs are candidates. In a large one every member is paired
     with the bucket's hub, the member that shares most buckets with other texts: near
     copies of one text are all closer to it than to each other. The number of pairs is
     therefore linear in the number of texts. Each text meets up to BANDS different hubs.
     """
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = frozen(buckets.join(sizes, "key"))
     weight = shared.groupBy("rep").agg(F.sum("size").alias("weight"))
     large = shared.filter(F.col("size") > PAIRWISE).join(weight, "rep")
     hubs = large.groupBy("key").agg(F.max(F.struct("weight", -F.col("rep"))).alias("hub"))
@@ -105,8 +117,55 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
              .agg(F.array_sort(F.collect_set("rep")).alias("reps"))
              .select("reps", F.posexplode("reps").alias("i", "a"))
              .select("a", F.explode(F.slice("reps", F.col("i") + 2, PAIRWISE)).alias("b")))
-    return (spokes.unionByName(small).filter("a <> b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return _ordered_pairs(spokes.unionByName(small).filter("a <> b"))
+
+
+def most_differing_bits(percent: int) -> int:
+    """How many of the sketch bits, one a signature slot, may differ between linked texts.
+
+    Five standard deviations above what the lowest similarity of a link leads to expect.
+    """
+    share = (1 - percent / 100) / 2
+    slots = BANDS * ROWS
+    return int(np.ceil(slots * share + 5 * np.sqrt(slots * share * (1 - share))))
+
+
+def unsettled_pairs(shared: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of large buckets that could still join two of the ``components``.
+
+    A large bucket is settled once its members are all in one component. In any other,
+    the members outside its most frequent component meet the members of other components;
+    pairs whose set sizes or signature sketches rule out a link are left out as they meet.
+    Near copies of one text are in one component by then, so a bucket of many copies
+    costs one pass for each of its few outsiders.
+    """
+    members = (shared.filter(F.col("size") > PAIRWISE).join(components, "rep", "left")
+               .select("key", "rep", F.coalesce("component", "rep").alias("component")))
+    main = (members.groupBy("key", "component").agg(F.count("*").alias("n"))
+            .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
+            .filter("parts > 1").select("key", F.col("top.component").alias("main")))
+    members = frozen(members.join(main, "key").join(
+        classes.select("rep", "n_shingles", "sketch_a", "sketch_b"), "rep"))
+    x, y = members.filter("component <> main").alias("x"), members.alias("y")
+    differing = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("sketch_a", "sketch_b"))
+    possible = ((F.col("x.component") != F.col("y.component"))
+                & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
+                & (differing <= most_differing_bits(percent)))
+    return _ordered_pairs(x.join(y, (F.col("x.key") == F.col("y.key")) & possible)
+                          .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")))
+
+
+def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose full shingle sets share at least ``percent`` of their union."""
+    pairs = frozen(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("rep"), "text")
+    sets = frozen(texts.join(wanted, "rep", "left_semi").mapInArrow(
+        lambda batches: _shingle_sets(batches, shingle_words), "rep bigint, shingles array<bigint>")
+        .groupBy("rep").agg(F.max("shingles").alias("shingles")))
+    return (pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b")
+            .mapInArrow(lambda batches: _linked(batches, percent), "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -121,26 +180,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     confirmed on one of them, always the same. Rows without a doc_id have a null component
     and are kept.
     """
-    kinds = "n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>"
+    kinds = "n_shingles bigint, print_a bigint, print_b bigint, sketch_a bigint, sketch_b bigint, bands array<bigint>"
     signed = frozen(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         lambda batches: _signed(batches, shingle_words), f"doc_id bigint, {kinds}"))
     prints = ["n_shingles", "print_a", "print_b"]
     classes = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*prints)
-               .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("rep")))
+               .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("rep"),
+                    F.min("sketch_a").alias("sketch_a"), F.min("sketch_b").alias("sketch_b")))
     classes = frozen(classes)
-    pairs = frozen(candidate_pairs(classes.select(F.explode("bands").alias("key"), "rep")))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("rep"), "text")
-    sets = frozen(texts.join(wanted, "rep", "left_semi").mapInArrow(
-        lambda batches: _shingle_sets(batches, shingle_words), "rep bigint, shingles array<bigint>")
-        .groupBy("rep").agg(F.max("shingles").alias("shingles")))
-    links = (pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a")
-             .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b")
-             .mapInArrow(lambda batches: _linked(batches, percent), "a bigint, b bigint"))
-    found = connected_components(links).withColumnRenamed("node", "rep")
-    named = (classes.drop("bands").join(found, "rep", "left")
+    shared = shared_buckets(classes)
+    found = connected_components(confirmed_links(docs, candidate_pairs(shared), shingle_words, percent))
+    found = found.withColumnRenamed("node", "rep")
+    more = confirmed_links(docs, unsettled_pairs(shared, classes, found, percent), shingle_words, percent)
+    found = connected_components(found.toDF("a", "b").unionByName(more)).withColumnRenamed("node", "rep")
+    named = (classes.select(*prints, "rep").join(found, "rep", "left")
              .select(*prints, F.coalesce("component", "rep").alias("class_component")))
-    return (signed.drop("bands").join(named, prints, "left")
+    return (signed.drop("bands", "sketch_a", "sketch_b").join(named, prints, "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("class_component", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

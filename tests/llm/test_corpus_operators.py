@@ -49,6 +49,23 @@ def test_near_duplicates_link_on_full_sets(docs):
     assert found[None].component_id is None
 
 
+def test_chains_of_near_duplicates_stay_whole(spark):
+    """Many texts, each close to its neighbours only: no single one links them all."""
+    words = [f"v{i}" for i in range(800)]
+    chains = [" ".join(words[4 * i:4 * i + 200]) for i in range(60)]
+    others = [" ".join(f"{x}{'q' if k % 25 == n else ''}" for k, x in enumerate(words[600:800])) for n in range(20)]
+    texts = chains + others
+    sets = [{tuple(w[k:k + 3]) for k in range(len(w) - 2)} for w in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 3, 85)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == expected
+
+
 def test_one_document_of_a_group_stays(docs):
     kept = keep_one_per_group(docs)
     assert kept.columns == ["doc_id", "text", "lang", "source", "s"]
