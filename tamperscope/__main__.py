@@ -3,8 +3,12 @@
     python -m tamperscope list
     python -m tamperscope run JOB TABLE_FOLDER OUTPUT_FOLDER [--master local[8]]
     python -m tamperscope save-kpis TABLE_FOLDER KPI_TABLE [--master local[8]]
+    python -m tamperscope save-durations TABLE_FOLDER OBSERVATIONS_TABLE
+    python -m tamperscope publish TABLE_FOLDER OUTPUT_FOLDER [--clean]
+    python -m tamperscope follow ingest|event-monitor|batch-monitor TABLE_FOLDER ROOT
 
-The result is written as Parquet to OUTPUT_FOLDER (replaced if present).
+Results are written as Parquet to OUTPUT_FOLDER, which must not exist yet. ``follow``
+reads the messages that are new since its last run on the same ROOT, and stops.
 Jobs that keep state (streams, ordered scans) use ``spark.checkpoint.dir``.
 """
 
@@ -30,7 +34,33 @@ def main(argv: list[str] | None = None) -> int:
     save.add_argument("tables")
     save.add_argument("table")
     save.add_argument("--master", default=None)
+    durations = sub.add_parser("save-durations", help="append the durations of stream batches to a table")
+    durations.add_argument("tables")
+    durations.add_argument("table")
+    durations.add_argument("--master", default=None)
+    publish = sub.add_parser("publish", help="write messages, rejected rows and counts of the attacked archive")
+    publish.add_argument("tables")
+    publish.add_argument("output")
+    publish.add_argument("--clean", action="store_true", help="publish without attacks")
+    publish.add_argument("--master", default=None)
+    follow = sub.add_parser("follow", help="process new messages, going on where the last run stopped")
+    follow.add_argument("stream", choices=["ingest", "event-monitor", "batch-monitor"])
+    follow.add_argument("tables")
+    follow.add_argument("root")
+    follow.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "save-durations":
+        from tamperscope.plans.observability import append_observations, batch_latency
+        append_observations(batch_latency(build_session(master=args.master), args.tables), args.table)
+        return 0
+    if args.command == "publish":
+        from tamperscope.plans.publishing import publish as write_published
+        write_published(build_session(master=args.master), args.tables, args.output, attacked=not args.clean)
+        return 0
+    if args.command == "follow":
+        from tamperscope.plans.streams import follow_messages
+        follow_messages(build_session(master=args.master), args.tables, args.stream, args.root)
+        return 0
     if args.command == "save-kpis":
         from tamperscope.plans.archive_kpis import save_integrity_kpis
         save_integrity_kpis(build_session(master=args.master), args.tables, args.table)
@@ -45,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job}; see 'list'", file=sys.stderr)
         return 2
     spark = build_session(master=args.master)
-    catalog[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    catalog[args.job](spark, args.tables).write.parquet(args.output)
     return 0
 
 

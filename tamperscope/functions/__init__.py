@@ -1,7 +1,7 @@
 """Column expressions shared by the operators."""
 
 from tamperscope.functions.columns import (
-    ceil_to, finite_or_null, floor_to, guarded_ratio, round2, round9,
+    floor_to, next_tick, round2, round9,
     severity, spread_ok, utc_day,
 )
 from tamperscope.functions.hashing import gaussian, uniform

@@ -26,12 +26,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def finite_or_null(c: str | Column) -> Column:
-    """NaN and infinities become NULL, so that they never enter a statistic."""
-    x = col(c)
-    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None)).otherwise(x)
-
-
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL; other values, infinities included, are unchanged."""
     x = col(c)
@@ -53,11 +47,6 @@ def spread_ok(sd: str | Column, mean: str | Column) -> Column:
     return col(sd) > F.lit(RELATIVE_SPREAD_FLOOR) * F.greatest(F.lit(1.0), F.abs(col(mean)))
 
 
-def guarded_ratio(num: Column, den: Column, guard: Column, default: float = 0.0) -> Column:
-    """num / den under guard, else a default; never divides by zero."""
-    return F.when(guard, num / den).otherwise(F.lit(default))
-
-
 def floor_to(ts: str | Column, seconds: int) -> Column:
     """Start of the epoch-aligned interval of ``seconds`` that holds ``ts``.
 
@@ -69,12 +58,11 @@ def floor_to(ts: str | Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
-def ceil_to(ts: str | Column, seconds: int) -> Column:
-    """Smallest epoch-aligned multiple of ``seconds`` at or after ``ts``."""
-    step = seconds * MICROS_PER_SECOND
+def next_tick(ts: str | Column, first: str | Column, seconds: int) -> Column:
+    """The tick at or after ``ts`` of a grid with a tick at ``first`` and every ``seconds``."""
     micros = F.unix_micros(col(ts))
-    rem = F.pmod(micros, F.lit(step))
-    return F.timestamp_micros(F.when(rem == 0, micros).otherwise(micros - rem + step))
+    step = F.lit(seconds * MICROS_PER_SECOND)
+    return F.timestamp_micros(micros + F.pmod(F.unix_micros(col(first)) - micros, step))
 
 
 def utc_day(ts: str | Column) -> Column:

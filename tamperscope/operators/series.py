@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamperscope.functions.columns import MICROS_PER_SECOND, ceil_to
+from tamperscope.functions.columns import MICROS_PER_SECOND, next_tick
 
 
 def last_value_on_grid(rows: DataFrame, keys: Sequence[str], ts: str, order: Column,
@@ -30,7 +30,7 @@ def last_value_on_grid(rows: DataFrame, keys: Sequence[str], ts: str, order: Col
     step = step_seconds * MICROS_PER_SECOND
     n_last = int((last_tick - first_tick).total_seconds() // step_seconds)
     visible = rows.filter(F.col(ts) <= F.lit(last_tick))
-    offset = F.unix_micros(ceil_to(ts, step_seconds)) - F.unix_micros(F.lit(first_tick))
+    offset = F.unix_micros(next_tick(ts, F.lit(first_tick), step_seconds)) - F.unix_micros(F.lit(first_tick))
     idx = F.greatest(F.lit(0), F.ceil(offset / F.lit(step)).cast("long"))
     last = F.max_by(F.struct(*values), order)
     per_tick = visible.groupBy(*keys, idx.alias("_i")).agg(last.alias("_v"))

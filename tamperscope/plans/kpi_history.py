@@ -28,8 +28,16 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, KPI_HISTORY)
 
 
-def _current(spark: SparkSession, folder: str, as_of: dt.datetime | None = AS_OF) -> DataFrame:
-    return H.current_rows(_history(spark, folder), as_of)
+def _current(spark: SparkSession, folder: str, as_of: dt.datetime | None = AS_OF,
+             after: dt.datetime | None = None) -> DataFrame:
+    """Current rows as of an instant, optionally only those written after another.
+
+    The latest write of a key is kept, so older writes can be left out before it is sought.
+    """
+    rows = _history(spark, folder)
+    if after is not None:
+        rows = rows.filter(F.col("computed_at") > F.lit(after))
+    return H.current_rows(rows, as_of)
 
 
 def dedup_kpi_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +75,11 @@ def total_alerts(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -
 
 def _series(spark: SparkSession, folder: str, names: dict[str, str],
             as_of: dt.datetime = AS_OF, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
-    current = _current(spark, folder, as_of)
-    start = as_of - lookback
+    current = _current(spark, folder, as_of, as_of - lookback)
     field = F.lit(None).cast("string")
     for name, label in names.items():
         field = F.when(F.col("name") == name, F.lit(label)).otherwise(field)
-    rows = current.filter(F.col("name").isin(list(names)) & (F.col("computed_at") > F.lit(start)))
+    rows = current.filter(F.col("name").isin(list(names)))
     return rows.select("feed", "batch_id", field.alias("field"), F.col("computed_at").alias("ts"),
                        H.nan_null("kpi_value").alias("value"))
 
@@ -98,9 +105,7 @@ def alert_breakdown(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF
 def anomaly_pct_series(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF,
                        lookback: dt.timedelta = LOOKBACK) -> DataFrame:
     """Stored anomaly rate in percent over the last day, with severity."""
-    current = _current(spark, folder, as_of)
-    rows = current.filter((F.col("name") == "anomaly_rate")
-                          & (F.col("computed_at") > F.lit(as_of - lookback)))
+    rows = _current(spark, folder, as_of, as_of - lookback).filter(F.col("name") == "anomaly_rate")
     pct = H.nan_null(F.col("kpi_value") * 100)
     return rows.select("feed", "batch_id", F.col("computed_at").alias("ts"), pct.alias("pct"),
                        severity(pct, H.ANOMALY_PCT_SERIES_BANDS).alias("severity"))

@@ -51,13 +51,6 @@ def stamp_ingest(spark: SparkSession, folder: str,
     return M.stamp_ingest(decoded_messages(spark, folder), F.lit(ingested_at))
 
 
-def checked_messages(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct messages, decoded, with the first failed archive rule."""
-    decoded = decoded_messages(spark, folder, keep=(*MESSAGE_KEY, *keep))
-    checked = decoded.withColumn("reject_reason", M.archive_reject_reason(decoded))
-    return checked.dropDuplicates(MESSAGE_KEY)
-
-
 def check_archive_contract(spark: SparkSession, folder: str) -> DataFrame:
     """First failed rule of the archive contract per distinct message (NULL = passes)."""
     use_utc(spark)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tamperscope.functions.columns import MICROS_PER_SECOND, ceil_to, floor_to, utc_day
+from tamperscope.functions.columns import MICROS_PER_SECOND, floor_to, next_tick, utc_day
 from tamperscope.operators import history as H
 from tamperscope.operators.ordered import counter_increase as counter_increase_op
 from tamperscope.session import use_utc
@@ -163,8 +163,9 @@ def trailing_mean(spark: SparkSession, folder: str, first: dt.datetime = TRAILIN
     metric and left-joined, so ticks without observations are kept.
     """
     obs = _table(spark, folder, LATENCY)
-    tick = ceil_to("observed_at", span_seconds)
-    per_tick = (obs.filter(F.col("seconds").isNotNull())
+    tick = next_tick("observed_at", F.lit(first), span_seconds)
+    per_tick = (_observed(obs, first - dt.timedelta(seconds=span_seconds), last)
+                .filter(F.col("seconds").isNotNull())
                 .withColumn("ts", tick)
                 .filter((F.col("ts") >= F.lit(first)) & (F.col("ts") <= F.lit(last)))
                 .groupBy("metric", "ts").agg(F.count(F.lit(1)).alias("count"),
@@ -176,6 +177,11 @@ def trailing_mean(spark: SparkSession, folder: str, first: dt.datetime = TRAILIN
                          (F.col("_sum") / F.col("count")).alias("mean_seconds"))
 
 
+def _observed(rows: DataFrame, after: dt.datetime, until: dt.datetime) -> DataFrame:
+    """Observations in (after, until], a range the scan can use."""
+    return rows.filter((F.col("observed_at") > F.lit(after)) & (F.col("observed_at") <= F.lit(until)))
+
+
 def _latency_series(spark: SparkSession, folder: str, metric: str, span_seconds: int,
                     as_of: dt.datetime = AS_OF, hours: int = 24) -> DataFrame:
     """Mean duration of ``metric`` over (t - span, t] at hourly ticks of the last day.
@@ -183,13 +189,14 @@ def _latency_series(spark: SparkSession, folder: str, metric: str, span_seconds:
     An observation counts for the hourly tick at or after it when it lies
     within ``span_seconds`` of that tick (spans are at most one hour).
     """
-    obs = _table(spark, folder, LATENCY).filter(
+    first = as_of - dt.timedelta(hours=hours)
+    obs = _observed(_table(spark, folder, LATENCY), first - dt.timedelta(seconds=span_seconds), as_of).filter(
         (F.col("metric") == metric) & F.col("seconds").isNotNull())
-    tick = ceil_to("observed_at", 3600)
+    tick = next_tick("observed_at", F.lit(first), 3600)
     near = (F.unix_micros(tick) - F.unix_micros("observed_at")) < F.lit(span_seconds * MICROS_PER_SECOND)
     per_tick = (obs.withColumn("ts", tick).filter(near)
                 .groupBy("ts").agg(F.avg("seconds").alias("mean_seconds")))
-    grid = _tick_grid(spark, as_of - dt.timedelta(hours=hours), as_of, 3600)
+    grid = _tick_grid(spark, first, as_of, 3600)
     return grid.join(per_tick, "ts", "left").select("ts", "mean_seconds")
 
 
@@ -222,7 +229,7 @@ def sample_series(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF,
     start = as_of - span
     n_ticks = int(span.total_seconds() // step_seconds)
     ups = _table(spark, folder, GAUGES).filter(_has_value() & (F.col("updated_at") <= F.lit(as_of)))
-    offset = F.unix_micros(ceil_to("updated_at", step_seconds)) - F.unix_micros(F.lit(start))
+    offset = F.unix_micros(next_tick("updated_at", F.lit(start), step_seconds)) - F.unix_micros(F.lit(start))
     idx = F.greatest(F.lit(0), (offset / F.lit(step_seconds * MICROS_PER_SECOND)).cast("long"))
     last = F.max_by("value", F.struct("updated_at", "value"))
     per_tick = ups.groupBy("series", "label", idx.alias("_i")).agg(last.alias("value"))

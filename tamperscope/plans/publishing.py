@@ -8,6 +8,8 @@ messages.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tamperscope.operators import attacks as A
 from tamperscope.operators import gates as G
 from tamperscope.operators.ordered import running_count
 from tamperscope.plans.archive_kpis import kpis_of_rows
+from tamperscope.plans.observability import append_observations
 from tamperscope.operators.windows import HOUR, tumble
 from tamperscope.session import checkpoint_root, use_utc
 from tamperscope.sources.messages import encode
@@ -156,17 +159,24 @@ def publish_attacked_transactions(spark: SparkSession, folder: str) -> DataFrame
     return accepted.select(*TX_COLUMNS)
 
 
-def publish(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the attacked copy: messages for accepted rows, the rejected rows
-    with their reason, and side counts (sent by user, attacks by type, gate
-    outcomes). The gated rows are computed once and reused."""
-    gated = attacked_and_gated(spark, folder).persist()
+def publish(spark: SparkSession, folder: str, out: str, attacked: bool = True) -> None:
+    """Write the gated archive, attacked first unless told otherwise, to the new folder ``out``.
+
+    messages holds the accepted rows, rejected the others with their reason; sent_by_user,
+    attacks_by_type and gate_totals are side counts, and observations tells how long
+    writing the messages took. The gated rows are computed once and reused.
+    """
+    gated = (attacked_and_gated if attacked else gated_archive)(spark, folder).persist()
     accepted, rejected = G.split(gated)
-    encode(accepted.select(*TX_COLUMNS)).write.mode("overwrite").parquet(f"{out}/messages")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    G.sent_by_user(accepted).write.mode("overwrite").parquet(f"{out}/sent_by_user")
-    G.attacks_by_type(accepted).write.mode("overwrite").parquet(f"{out}/attacks_by_type")
-    G.gate_totals(gated).write.mode("overwrite").parquet(f"{out}/gate_totals")
+    G.gate_totals(gated).write.parquet(f"{out}/gate_totals")
+    started = time.time()
+    encode(accepted.select(*TX_COLUMNS)).write.parquet(f"{out}/messages")
+    sent = spark.range(1).select(F.lit("send").alias("metric"), F.current_timestamp().alias("observed_at"),
+                                 F.lit(time.time() - started).alias("seconds"))
+    append_observations(sent, f"{out}/observations")
+    rejected.write.parquet(f"{out}/rejected")
+    G.sent_by_user(accepted).write.parquet(f"{out}/sent_by_user")
+    G.attacks_by_type(accepted).write.parquet(f"{out}/attacks_by_type")
     gated.unpersist()
 
 

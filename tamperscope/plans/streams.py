@@ -28,6 +28,20 @@ def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return stream_table(spark, folder, table)
 
 
+def follow_messages(spark: SparkSession, folder: str, stream: str, root: str) -> None:
+    """Process the messages that are new since the last run on ``root``.
+
+    ``stream`` is ingest, event-monitor or batch-monitor; its tables and its progress stay
+    under ``root``, which all executors must share.
+    """
+    messages = _source(spark, folder, MESSAGES)
+    if stream == "ingest":
+        I.run_ingest(spark, messages, root)
+    else:
+        starts = {"event-monitor": MON.start_event_window_monitor, "batch-monitor": MON.start_batch_monitor}
+        finish(starts[stream](messages, root))
+
+
 def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message once, as written by the deduplicating message stream."""
     root = run_folder(spark, "dedup-messages")

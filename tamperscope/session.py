@@ -45,13 +45,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write below this folder so
     that the files survive the loss of any executor. The setting comes from
-    the cluster (or from a test); when it is unset, a folder inside the
-    shared warehouse is used and recorded in the session.
+    the cluster (or from a test). When it is unset, a local session uses a folder
+    inside its warehouse and records it; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         # Unset: use a folder inside the session's warehouse, which the
-        # cluster already shares between the driver and every executor.
+        # local process reads and writes alone.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)

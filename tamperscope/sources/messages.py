@@ -17,8 +17,8 @@ from tamperscope.sources.tables import TRANSACTION_FIELDS
 
 CORRUPT = "_corrupt_record"
 
-#: Wire format of event_time: ISO-8601 with an offset or Z, optional fraction.
-EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+#: Wire format of event_time: ISO-8601 with an offset or Z; seconds and fraction are optional.
+EVENT_TIME_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
 #: Format written by the encoder: microseconds and a numeric UTC offset.
 EVENT_TIME_OUTPUT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
@@ -33,12 +33,30 @@ ARCHIVE_RULES = ("malformed", "empty", "missing_tx_id", "missing_user_id",
 
 _PARSE_SCHEMA = T.StructType(TRANSACTION_FIELDS.fields + [T.StructField(CORRUPT, T.StringType())])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                  "allowNonNumericNumbers": "true"}
+                  "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+# Spark's reader takes any value for a text field, "NaN" and "Infinity" in quotes for a
+# number, and ignores text after the object. MAYBE_LAX finds messages that may hold such a
+# thing, even inside a string. Only for these, LITERALS puts a ~ for every string and after
+# every key's colon, so that the exact patterns cannot be misled by the contents of strings.
+MAYBE_LAX = (r'"(?:tx_id|user_id|event_time|category|attack_type)"\s*+:\s*+(?!"|null)'
+             r'|"price"\s*+:\s*+"|\}\s*+\S')
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+LITERALS = rf"(?s)({_STRING}\s*+:)|{_STRING}"
+TRAILING_TEXT = r"^\s*+\{[^{}]*+\}\s*+\S"
 
 
 def parse_event_time(text: Column) -> Column:
     """ISO-8601 text with an offset or Z -> UTC timestamp; NULL when unparseable."""
-    return F.try_to_timestamp(text, F.lit(EVENT_TIME_PATTERN))
+    full = F.regexp_replace(text, r"T(\d\d:\d\d)(Z|[+-])", "T$1:00$2")
+    return F.when(text.rlike(EVENT_TIME_PATTERN), full.try_cast("timestamp"))
+
+
+def _mistyped(field: str) -> Column:
+    """Whether the field's value is of a type that Spark's reader would convert."""
+    if field == "price":
+        return F.col("_shape").rlike(r'"price"\s*+:~\s*+~')
+    return F.col("_shape").rlike(rf'"{field}"\s*+:~\s*+(?!~|null)')
 
 
 def decode(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -47,18 +65,30 @@ def decode(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     Also adds ``_not_object`` (the text is not a JSON object), used by the
     archive contract. ``keep`` names input columns to carry along.
     """
-    parsed = F.from_json(F.col(value), _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_m")
-    staged = messages.select(*keep, F.col(value).alias("_value"), parsed)
-    fields = {f: F.col(f"_m.{f}") for f in FIELD_NAMES}
-    fields["event_time"] = parse_event_time(F.col("_m.event_time"))
-    corrupt = F.col(f"_m.{CORRUPT}").isNotNull()
+    text = F.col(value)
+    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_m")
+    shape = F.when(text.rlike(MAYBE_LAX), F.regexp_replace(text, LITERALS, "$1~")).alias("_shape")
+    staged = messages.select(*keep, text.alias("_value"), parsed, shape)
+    lax = F.col("_shape").isNotNull()
+    surplus = lax & F.col("_shape").rlike(TRAILING_TEXT)
+    wrong = {f: lax & (surplus | _mistyped(f)) if f in (*STRING_FIELDS, "event_time", "price") else surplus
+             for f in FIELD_NAMES}
+    fields = {f: F.when(~wrong[f], F.col(f"_m.{f}")) for f in FIELD_NAMES}
+    fields["event_time"] = parse_event_time(fields["event_time"])
+    blank = F.coalesce(F.col("_value").rlike(r"^\s*$"), F.lit(False))
+    rejected = F.col(f"_m.{CORRUPT}").isNotNull()
+    corrupt = rejected | blank
+    for f in FIELD_NAMES:
+        corrupt = corrupt | wrong[f]
     all_null = _all_null([F.col(f"_m.{f}") for f in FIELD_NAMES])
     # Spark leaves every field NULL for text that is not a JSON object; an
     # object with only mistyped fields looks the same, so only then are the
     # top-level keys read to tell the two apart.
-    not_object = F.when(corrupt & all_null, F.json_object_keys("_value").isNull()).otherwise(F.lit(False))
+    unread = F.when(rejected & all_null, F.json_object_keys("_value").isNull()
+                    | F.col("_value").rlike(r"^\s*\{\s*'")).otherwise(F.lit(False))
     return staged.select(*keep, *[fields[f].alias(f) for f in FIELD_NAMES],
-                         corrupt.alias("corrupt"), not_object.alias("_not_object"))
+                         F.coalesce(corrupt, F.lit(False)).alias("corrupt"),
+                         F.coalesce(unread | blank | surplus, F.lit(False)).alias("_not_object"))
 
 
 def _all_null(cols: list[Column]) -> Column:
@@ -99,7 +129,11 @@ def encode(tx: DataFrame, keep: tuple[str, ...] = ("row_key",)) -> DataFrame:
         "tx_id", "user_id",
         F.date_format("event_time", EVENT_TIME_OUTPUT).alias("event_time"),
         "price", "quantity", "category", "is_poisoned", "attack_type")
-    return tx.select(*keep, F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+    text = F.to_json(body, {"ignoreNullFields": "false"})
+    # Spark puts NaN and infinite numbers in quotes, which would make them text.
+    special = F.isnan("price") | (F.abs("price") == float("inf"))
+    text = F.when(special, F.regexp_replace(text, '"price":"([^"]*)"', '"price":$1')).otherwise(text)
+    return tx.select(*keep, text.alias("value"))
 
 
 def source_key(partition: str = "topic_partition", offset: str = "msg_offset") -> Column:

@@ -66,7 +66,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, archive: str, quarantine: str,
             "event_day": utc_day("event_time"),
             "batch_id": F.lit(batch_id).cast("long"),
         }).persist()
-        replace_partitions(accepted, archive, ["event_day", "batch_id"])
+        replace_partitions(accepted, archive, ["event_day", "batch_id"], split_by="row_key")
     else:
         accepted = accepted.persist()
         write_batch(accepted, archive, batch_id)

@@ -11,6 +11,8 @@ from tamperscope.session import checkpoint_root
 #: Hash buckets of a keyed table; a micro-batch rewrites only the buckets it touches.
 KEY_BUCKETS = 64
 BUCKET = "key_bucket"
+#: Rows one task writes when a large partition is split.
+ROWS_PER_FILE = 500_000
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -30,7 +32,8 @@ def write_current(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").parquet(table)
 
 
-def replace_partitions(df: DataFrame, table: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, table: str, partition_by: list[str],
+                       split_by: str | None = None) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite).
 
     The rows are first rebalanced on the partition columns, so a partition is
@@ -38,24 +41,24 @@ def replace_partitions(df: DataFrame, table: str, partition_by: list[str]) -> No
     by adaptive execution across several; without it every task would write
     a small file into every partition it holds a row of. Micro-batches of a
     stream run without adaptive execution, which ignores the rebalance hint;
-    there the rows are hash-partitioned on the partition columns instead.
+    there the rows are hash-partitioned on the partition columns instead, and
+    on a hash of ``split_by`` where one partition can hold a whole micro-batch:
+    one task then writes about ROWS_PER_FILE rows. ``df`` is counted for that, so
+    it should be persisted.
     """
     aqe = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
-    spread = df.hint("rebalance", *partition_by) if aqe else df.repartition(*partition_by)
+    if aqe:
+        spread = df.hint("rebalance", *partition_by)
+    elif split_by is None:
+        spread = df.repartition(*partition_by)
+    else:
+        files = -(-df.count() // ROWS_PER_FILE) or 1
+        spread = df.repartition(files, *partition_by, F.pmod(F.xxhash64(split_by), F.lit(files)))
     (spread.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(table))
 
 
-def read_or_empty(spark: SparkSession, table: str, schema) -> DataFrame:
-    """Read a table written by a sink, or an empty frame before the first write."""
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-
 def upsert_by_key(updates: DataFrame, table: str, key: str, buckets: int = KEY_BUCKETS) -> None:
     """Replace the rows of ``table`` whose ``key`` occurs in ``updates``.
 

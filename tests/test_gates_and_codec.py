@@ -152,3 +152,24 @@ def test_contract_and_quarantine_report_count_each_message_once(spark, scratch):
                       ("2025-03-02", "missing_tx_id"): 1, ("2025-03-02", "missing_user_id"): 1,
                       ("2025-03-02", "bad_event_time"): 1, ("2025-03-02", "too_long"): 1,
                       ("2025-03-02", "empty"): 1, ("2025-03-02", "malformed"): 1}
+
+
+def test_decoding_takes_no_value_of_another_type(spark):
+    # Made-up malformed messages.
+    for text in ("", "  ", '{"tx_id": "a"} x', '{"tx_id": "a{"} {"tx_id": "b"}', "{'tx_id': 'a'}", "[1]"):
+        row = decode_one(spark, text)
+        assert row["corrupt"] and row["tx_id"] is None and row["reason"] == "malformed", text
+    row = decode_one(spark, '{"tx_id": 12, "user_id": "u", "price": "NaN", "category": {"a": 1}, "event_time": 5, "quantity": 2}')
+    assert row["corrupt"] and row["user_id"] == "u" and row["quantity"] == 2 and row["reason"] == "missing_tx_id"
+    assert [row[f] for f in ("tx_id", "price", "category", "event_time")] == [None] * 4
+    row = decode_one(spark, r'{"tx_id": "a} \\"user_id\\": 5", "user_id": null, "price": NaN, "category": "\\"price\\": \\"x"}'.replace("\\\\", "\\"))
+    assert not row["corrupt"] and row["tx_id"] == 'a} "user_id": 5' and math.isnan(row["price"])
+
+
+def test_event_times_in_all_iso_forms(spark):
+    forms = {"2025-03-03T12:30Z": 0, "2025-03-03T14:30:00+02": 0, "2025-03-03T12:30:00.123456789Z": 123456,
+             "2025-03-03T07:00:00.5-05:30": 500000, "2025-03-03T12:30:00": None, "2025-02-30T12:30:00Z": None, "2025-03-03": None}
+    rows = spark.createDataFrame([(f,) for f in forms], "t string")
+    found = {r.t: r.m for r in rows.select("t", F.unix_micros(M.parse_event_time(F.col("t"))).alias("m")).collect()}
+    noon = int(dt.datetime(2025, 3, 3, 12, 30, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert found == {f: None if extra is None else noon + extra for f, extra in forms.items()}
