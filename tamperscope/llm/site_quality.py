@@ -20,7 +20,8 @@ from tamperscope.llm.arrays import Texts, mix, slices
 TARGETS = ["low", "toxic"]
 #: Labelled documents that the text evidence is learned from, and telling marks kept, at most.
 FIT_ROWS, MARKS = 20_000, 20_000
-COMMON = 0.03
+#: Share and number of a language's bad texts that a telling mark is in, at least.
+COMMON, LEAST = 0.03, 3
 _STEPS = [0.005, 0.02, 0.05, 0.1, 0.15, 0.25, 0.5, 1.0]
 _SYMBOLS, _CAPITALS, _SHOUTS = (np.isin(np.arange(256), list(chars)) for chars in (b"#*$%&|<>", range(65, 91), b"!"))
 #: ASCII punctuation and digits become spaces, so that a word is known beside a comma too.
@@ -50,37 +51,50 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end, texts in slices(batch["text"]):
             owner, marks = text_marks(texts)
-            labels = [batch[name].slice(start, end - start).to_numpy(zero_copy_only=False)[owner] for name in TARGETS]
+            part = batch.slice(start, end - start)
             known, which = np.unique(marks, return_inverse=True)
+            langs = part["lang"].dictionary_encode(null_encoding="encode")
+            pairs, which = np.unique(langs.indices.to_numpy()[owner].astype(np.int64) * len(known) + which, return_inverse=True)
+            labels = [part[name].to_numpy(zero_copy_only=False)[owner] for name in TARGETS]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(known.view(np.int64)), pa.array(np.bincount(which).astype(np.int64)),
+                [langs.dictionary.take(pa.array(pairs // max(len(known), 1))),
+                 pa.array(known[pairs % max(len(known), 1)].view(np.int64)), pa.array(np.bincount(which).astype(np.int64)),
                  *(pa.array(np.bincount(which, label).astype(np.int64)) for label in labels)],
-                names=["mark", "docs", *TARGETS])
+                names=["lang", "mark", "docs", *TARGETS])
 
 
 def fit_evidence(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Marks, sorted, and for each the log likelihood ratio of both targets.
 
-    A mark speaks against a text when bad documents have it more often than others, by 5
-    standard errors and a factor of e, and when a share of COMMON of all bad ones has it,
-    so that a group of copies cannot teach its own words. Other ratios are 0: the many
-    ordinary words of a long text must not outweigh one telling mark.
+    A mark speaks against a text when more bad texts have it than the rates of their
+    languages explain, by 5 standard errors and a factor of e, and when a share of COMMON
+    of the bad texts of one language has it: the words of a small language are rare among
+    all texts. Copies count once, so that they cannot teach their own words. Other ratios
+    are 0: the many ordinary words of a long text must not outweigh one telling mark.
     """
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    counts = rows.mapInArrow(_counted, "mark bigint, docs bigint, low bigint, toxic bigint").groupBy("mark").agg(
-        *[F.sum(name).alias(name) for name in ("docs", *TARGETS)]).filter("docs >= 5")
-    total = chosen.agg(F.count("*").alias("docs"), *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TARGETS]).first()
-    n = max(total["docs"], 1)
-    ratios = []
-    for name in TARGETS:
-        bad = total[name]
-        share = (bad + 0.5) / (n + 1)
-        ratio = (F.log((F.col(name) + 0.1) / (bad + 0.2)) - F.log((F.col("docs") - F.col(name) + 0.1) / (n - bad + 0.2)))
-        off = F.abs(F.col(name) - F.col("docs") * share) / F.sqrt(F.col("docs") * share * (1 - share))
-        ratios.append(F.when((off > 5) & (ratio > 1) & (F.col(name) >= COMMON * bad), ratio).otherwise(0.0).alias(f"{name}_ratio"))
-    found = (counts.select("mark", "docs", *ratios).filter("low_ratio <> 0 or toxic_ratio <> 0")
-             .orderBy(F.desc("docs"), "mark").limit(MARKS).collect())
+    sums = [F.sum(name).alias(name) for name in ("docs", *TARGETS)]
+    rows = (docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("lang", "text").agg(*[F.max(name).alias(name) for name in TARGETS]).cache())
+    try:
+        totals = rows.groupBy(F.col("lang").alias("of")).agg(
+            F.count("*").alias("n"), *[F.sum(name).alias(f"{name}_n") for name in TARGETS])
+        counts = (rows.mapInArrow(_counted, "lang string, mark bigint, docs bigint, low bigint, toxic bigint")
+                  .groupBy("lang", "mark").agg(*sums).join(F.broadcast(totals), F.col("lang").eqNullSafe(F.col("of"))))
+        parts, ratios = [], []
+        for name in TARGETS:
+            bad, rate = F.col(name), (F.col(f"{name}_n") + 0.5) / (F.col("n") + 1)
+            parts += [F.sum(F.col("docs") * rate).alias(f"{name}_expected"),
+                      F.sum(F.col("docs") * rate * (1 - rate)).alias(f"{name}_variance"),
+                      F.max((bad >= COMMON * F.col(f"{name}_n")) & (bad >= LEAST)).alias(f"{name}_common")]
+            expected = F.col(f"{name}_expected")
+            ratio = F.log((bad + 0.1) / (expected + 0.1)) - F.log((F.col("docs") - bad + 0.1) / (F.col("docs") - expected + 0.1))
+            off = (bad - expected) / F.sqrt(f"{name}_variance")
+            ratios.append(F.when((off > 5) & (ratio > 1) & F.col(f"{name}_common"), ratio).otherwise(0.0).alias(f"{name}_ratio"))
+        found = (counts.groupBy("mark").agg(*sums, *parts).filter("docs >= 5").select("mark", "docs", *ratios)
+                 .filter("low_ratio <> 0 or toxic_ratio <> 0").orderBy(F.desc("docs"), "mark").limit(MARKS).collect())
+    finally:
+        rows.unpersist()
     marks = np.array([row["mark"] for row in found], dtype=np.int64).view(np.uint64)
     order = np.argsort(marks)
     weights = np.array([[row["low_ratio"], row["toxic_ratio"]] for row in found]).reshape(-1, 2)

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tamperscope.llm import packed_tokens, page_text, quality_rules
 from tamperscope.llm.byte_pairs import CHUNK, RANKS, token_digests
@@ -185,6 +186,21 @@ def test_site_quality_finds_toxic_words_of_held_out_texts(spark):
     assert not wrong
 
 
+def test_site_quality_finds_toxic_words_of_a_small_language(spark):
+    """Made-up words; copies of one toxic text must not make its ordinary words telling."""
+    rows = [(i, f"{PROSE[i % 50 * 8:i % 50 * 8 + 90]} n{i} {f'nastyword{i % 8}' if i % 4 == 0 else 'kind'}", "en") for i in range(4000)]
+    rows += [(i, f"{PROSE[i % 50 * 8:i % 50 * 8 + 90]} n{i} {'feapalabra' if i % 10 == 0 else 'amable'}", "es") for i in range(4000, 4400)]
+    rows += [(i, "copied harmless nastyword0", "es") for i in range(4400, 4420)] + [(4420, "one harmless remark", "es")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("source", F.lit("s"))
+    toxic = {i for i, text, _ in rows if "nastyword" in text or "feapalabra" in text}
+    labels = spark.createDataFrame([(i, 1, int(i in toxic)) for i, _, _ in rows if i % 40 < 20 or i >= 4400], "doc_id bigint, quality int, toxic int")
+    judged = {r.doc_id: r.kept for r in judge_sites_and_texts(docs, labels).collect()}
+    for lang in ("en", "es"):
+        held_out = [i for i, _, of in rows if of == lang and i % 40 >= 20 and i < 4400]
+        assert not [i for i in held_out if judged[i] == (i in toxic)]
+    assert judged[4420]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeated_passages, hide_private_data, mix_documents, token_digests])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.limit(0)).count() == 0
