@@ -23,6 +23,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("script style template noscript head title svg iframe object select option button textarea".split())
+#: What may stand in a head; anything else ends it, as its end tag can be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: A start tag closes an open element of its group up to the nearest of the stoppers.
 CLOSES = {
     **dict.fromkeys("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 "
@@ -64,6 +66,8 @@ class PageTree(HTMLParser):
         self.run, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in CLOSES:
             closing, stoppers = CLOSES[tag]
             for depth in range(len(self.open) - 1, 0, -1):
@@ -100,6 +104,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
         if not self.open[-1][2]:
             self.run.append(data)
             if any(name == "a" for name, _, _ in self.open[-4:]):

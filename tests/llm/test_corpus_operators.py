@@ -164,6 +164,13 @@ def test_page_text_on_layouts_it_was_not_trained_on():
     assert [model.main_text(html) for html in (None, "", "<nav><a href='/'>x</a></nav>")] == ["", "", ""]
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<noscript><img src=x></noscript><body>"])
+def test_page_text_without_the_end_tag_of_the_head(start):
+    # Made-up page.
+    page = f"<!doctype html><html><head><meta charset=utf-8><title>T</title>{start}<article><h1>A story</h1><p>It is told here at some length, for all to read.</article>"
+    assert page_text.default_model().main_text(page) == "A story\nIt is told here at some length, for all to read."
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
