@@ -21,8 +21,8 @@ FIT_ROWS = 5_000
 MAX_CELLS = 200_000
 #: Shares of languages in the mix; languages that are not named keep their own share.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
-#: Share of all tokens that the mix holds.
-KEEP = 0.5
+#: How far a share of the mix may be off its target.
+TOLERANCE = 0.001
 #: Sources and topics get shares in proportion to their tokens raised to this power.
 FLATTEN = 0.9
 
@@ -101,17 +101,40 @@ def _targets(names: list, group: np.ndarray, tokens: np.ndarray, shares: Shares
     return wanted / wanted.sum()
 
 
+def _capped(tokens: np.ndarray, factors: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray],
+            keep: float, rounds: int = 300) -> np.ndarray | None:
+    """Chances of at most 1 that keep a share ``keep`` of the tokens at the target shares, if there are any.
+
+    Raking in which a cell that is kept whole stays so and the rest of its category makes up for it.
+    """
+    factors, total = factors * keep, tokens.sum()
+    for _ in range(rounds):
+        for group, target in zip(groups, targets):
+            wanted = keep * target * total
+            whole = factors >= 1
+            held, free, plain = (np.bincount(group, weights=weights, minlength=len(target)) for weights in (
+                tokens * whole, tokens * factors * ~whole, tokens * factors))
+            step = np.maximum(np.divide(wanted - held, free, out=np.zeros_like(free), where=free > 0),
+                              np.divide(wanted, plain, out=np.zeros_like(free), where=plain > 0))
+            factors = np.minimum(factors * step[group], 1e12)
+        chances = np.minimum(1, factors)
+        if all(np.abs(np.bincount(group, weights=chances * tokens, minlength=len(target)) / (keep * total) - target).max() < TOLERANCE
+               for group, target in zip(groups, targets)):
+            return chances
+    return None
+
+
 def keep_probabilities(cells: list, shares: tuple[Shares | None, Shares | None, Shares | None],
-                       keep: float = KEEP) -> list[float]:
+                       keep: float = 1.0) -> list[float]:
     """For rows (source, lang, topic, tokens): the chance to keep a document of each cell.
 
-    Raked factors, scaled so that a share ``keep`` of all tokens is expected to stay. No
-    document is taken twice: a cell that is scarcer than its target is kept whole, and the
-    others make up for it. The smaller ``keep``, the closer the mix comes to its targets.
+    As many tokens are expected to stay as the target shares allow, but no more than a
+    share ``keep`` of them. No document is taken twice. Targets that contradict each other
+    are replaced by the compromise that raking ends in.
     """
     tokens = np.array([cell[3] for cell in cells], dtype=float)
-    if not tokens.sum():
-        return [1.0] * len(cells)
+    if not tokens.sum() or keep <= 0:
+        return [float(keep > 0)] * len(cells)
     groups, targets = [], []
     for k in range(3):
         names = sorted({cell[k] for cell in cells}, key=lambda name: (name is None, str(name)))
@@ -119,23 +142,31 @@ def keep_probabilities(cells: list, shares: tuple[Shares | None, Shares | None,
         groups.append(np.array([number[cell[k]] for cell in cells]))
         targets.append(_targets(names, groups[-1], tokens, shares[k]))
     factors = rake(tokens, groups, targets)
-    factors[tokens == 0] = factors[tokens > 0].max()
-    low, high = 0.0, 1 / max(factors[factors > 0].min(), 1e-300)
-    for _ in range(100):
-        scale = (low + high) / 2
-        enough = (np.minimum(1, scale * factors) * tokens).sum() >= keep * tokens.sum()
-        low, high = (low, scale) if enough else (scale, high)
-    return np.minimum(1, high * factors).tolist()
+    factors[tokens == 0] = 0
+    factors *= tokens.sum() / (factors * tokens).sum()
+    reached = [np.bincount(group, weights=factors * tokens) / tokens.sum() for group in groups]
+    low = min(keep, 1 / factors.max())
+    chances, high = factors * low, keep
+    share = high
+    while high - low > TOLERANCE:
+        found = _capped(tokens, factors, groups, reached, share)
+        if found is None:
+            high = share
+        else:
+            low, chances = share, found
+        share = (low + high) / 2
+    return np.where(tokens == 0, 1.0, np.minimum(1, chances)).tolist()
 
 
 def mixed(docs: DataFrame, sources: Shares | None = None, languages: Shares | None = LANGUAGE_SHARES,
-          topics: Shares | None = None, seed: int = 0) -> DataFrame:
+          topics: Shares | None = None, seed: int = 0, keep: float = 1.0) -> DataFrame:
     """(row, tokens, topic, probability, kept) for every row of ``docs``.
 
     ``row`` holds all columns of ``docs``, which needs doc_id, text, source and lang.
     Tokens are words. Null sources and languages are categories of their own. Documents
     without words weigh nothing and are kept. A document is kept when a hash of its
-    id and text falls below its probability, so a rerun and repeated rows agree.
+    id and text falls below its probability, so a rerun and repeated rows agree. The mix
+    is as large as its target shares allow; ``keep`` limits its share of all tokens.
     """
     spark = docs.sparkSession
     centres = topic_centres(docs)
@@ -147,7 +178,7 @@ def mixed(docs: DataFrame, sources: Shares | None = None, languages: Shares | No
              .limit(MAX_CELLS + 1).collect())
     if len(cells) > MAX_CELLS:
         raise ValueError(f"more than {MAX_CELLS} combinations of source, language and topic: group the sources first")
-    chances = keep_probabilities(cells, (sources, languages, topics))
+    chances = keep_probabilities(cells, (sources, languages, topics), keep)
     table = spark.createDataFrame(
         [(c[0], c[1], c[2], p) for c, p in zip(cells, chances)], "source string, lang string, topic int, probability double")
     same = (F.col("row.source").eqNullSafe(F.col("cell.source")) & F.col("row.lang").eqNullSafe(F.col("cell.lang"))

@@ -18,7 +18,7 @@ from tamperscope.llm.private_data import hide_private_data
 from tamperscope.llm.repeated_passages import remove_repeated_passages
 from tamperscope.llm.similar_vectors import similar_vectors
 from tamperscope.llm.site_quality import judge_sites_and_texts
-from tamperscope.llm.source_mixing import mix_documents, rake
+from tamperscope.llm.source_mixing import keep_probabilities, mix_documents, rake
 from tamperscope.llm.token_pieces import json_encoder, rank_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -125,6 +125,17 @@ def test_mixing_reaches_margins(docs):
     assert mixed.columns == docs.columns and {3, 4, 5} <= {r.doc_id for r in mixed.collect()}
 
 
+def test_mix_is_as_large_as_its_targets_allow():
+    cells = [("a", "en", 0, 60), ("a", "de", 0, 20), ("b", "en", 0, 10), ("b", "de", 0, 10)]
+    own = {"a": 0.8, "b": 0.2}, {"en": 0.7, "de": 0.3}, {0: 1.0}
+    assert np.allclose(keep_probabilities(cells, own), 1)
+    assert np.allclose(keep_probabilities(cells, own, keep=0.25), 0.25)
+    # All 30 German tokens are half of the largest even mix.
+    chances = np.array(keep_probabilities(cells, (own[0], {"en": 0.5, "de": 0.5}, own[2])))
+    kept = chances * [60, 20, 10, 10]
+    assert abs(kept.sum() - 60) < 1 and abs(kept[1] + kept[3] - 30) < 0.5 and chances.max() <= 1
+
+
 def test_byte_pairs_equal_the_library_also_in_chunks(spark):
     texts = [PROSE * (2 * CHUNK // len(PROSE) + 1), "x" * (CHUNK + 9), "don't  stop 漢字\n\n", None]
     with open(os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
