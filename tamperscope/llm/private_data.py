@@ -97,6 +97,30 @@ def _card(found: Column, digits: Column, key: Column) -> Column:
                 lambda body: _refill(found, F.concat(body, check_digit(body))))
 
 
+def _valid(digits: Column) -> Column:
+    return check_digit(_body(digits)) == F.right(digits, F.lit(1))
+
+
+def _card_beside_numbers(found: Column, key: Column) -> Column:
+    """Hide the longest run of whole digit groups that is a card number; the other groups stay."""
+    def hidden(groups: Column) -> Column:
+        def joined(first: Column, count: Column) -> Column:
+            return F.array_join(F.slice(groups, first, count), "")
+
+        def run(first: Column, count: Column) -> Column:
+            return bind(joined(first, count), lambda card: F.struct(
+                F.regexp_replace(card, "[^0-9]", "").alias("digits"), card.alias("card"),
+                joined(F.lit(1), first - 1).alias("before"), joined(first + count, F.size(groups)).alias("after")))
+
+        runs = F.flatten(F.transform(F.sequence(F.lit(1), F.size(groups)), lambda first: F.transform(
+            F.sequence(F.lit(1), F.size(groups) - first + 1), lambda count: run(first, count))))
+        cards = F.filter(runs, lambda r: F.when(F.length(r["digits"]) >= 13, _valid(r["digits"])).otherwise(False))
+        longest = F.array_max(F.transform(cards, lambda r: F.struct(F.length(r["digits"]).alias("size"), r.alias("run"))))
+        return bind(longest["run"], lambda r: F.when(r.isNull(), found).otherwise(
+            F.concat(r["before"], _card(r["card"], r["digits"], key), r["after"])))
+    return bind(F.regexp_extract_all(found, F.lit("([0-9]+[ -]?)"), F.lit(1)), hidden)
+
+
 def _address(found: Column, key: Column) -> Column:
     part = F.transform(F.split(found, r"\."), lambda p: p.cast("int"))
     return bind(part, lambda p: bind(
@@ -127,7 +151,6 @@ def pseudonym(found: Column, key: Column) -> Column:
         iso = F.try_to_timestamp(found, F.lit("yyyy-MM-dd")).cast("date")
         dotted = F.try_to_timestamp(F.translate(found, "/", "."), F.lit("dd.MM.yyyy")).cast("date")
         octets = F.exists(F.split(found, r"\."), lambda p: p.cast("int") > 255)
-        valid_card = check_digit(_body(digits)) == F.right(digits, F.lit(1))
         local, domain = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
         return (F.when(whole(EMAIL), F.concat(
                     _hidden_text(local, F.concat_ws("|", key, domain), "mail", "abcdefghijkmnpqr"), F.lit("@"), domain))
@@ -139,7 +162,8 @@ def pseudonym(found: Column, key: Column) -> Column:
                     lambda d: F.when(found.contains("/"), F.translate(d, ".", "/")).otherwise(d)), found))
                 .when(whole(ADDRESS), F.when(octets, found).otherwise(_address(found, key)))
                 .when(whole(SOCIAL), _refill(found, permute_digits(digits, key, "social")))
-                .when(whole(CARD) & valid_card, _card(found, digits, key))
+                .when(whole(CARD), F.when(_valid(digits), _card(found, digits, key))
+                      .otherwise(_card_beside_numbers(found, key)))
                 .when(whole(INTERNATIONAL) | whole(PHONE), _refill(found, permute_digits(digits, key, "phone")))
                 .otherwise(found))
     return bind(F.regexp_replace(found, "[^0-9]", ""), chosen)

@@ -116,6 +116,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert found[4].endswith("@x.org") and "a.b@" not in found[4] and found[5:] == [None, ""]
 
 
+def test_card_numbers_beside_other_numbers_are_hidden(spark):
+    # Made-up card number; joined with its neighbours it has no valid check digit.
+    card = "4111 1111 1111 1111"
+    texts = [f"{card}.", f"{card} 123", f"12 {card}", f"1 {card} 2", "4111 1111 1111 1112 123"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = [r.text for r in hide_private_data(rows, "key").orderBy("doc_id").collect()]
+    hidden = found[0][:-1]
+    assert hidden != card and found[1:] == [f"{hidden} 123", f"12 {hidden}", f"1 {hidden} 2", texts[4]]
+
+
 def test_mixing_reaches_margins(docs):
     tokens, groups = np.array([80.0, 10, 5, 5]), [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
     weights = rake(tokens, groups, [np.array([0.5, 0.5]), np.array([0.4, 0.6])]) * tokens
