@@ -15,8 +15,6 @@ from pyspark.sql.types import StructType
 from tamperscope.llm.arrays import slices
 
 BUCKETS, TOPICS = 64, 8
-#: Documents on which the topic centres are fitted, at most.
-FIT_ROWS = 5_000
 #: Different (source, language, topic) combinations; more are an error, not a cut.
 MAX_CELLS = 200_000
 #: Shares of languages in the mix; languages that are not named keep their own share.
@@ -39,7 +37,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], centres: np.ndarray | None) ->
             profile = np.sqrt(np.bincount(cells, minlength=(end - start) * BUCKETS).reshape(-1, BUCKETS))
             profile /= np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
             if centres is None:
-                found = pa.array(profile.tolist(), pa.list_(pa.float64()))
+                found = pa.ListArray.from_arrays(pa.array(np.arange(end - start + 1) * BUCKETS, pa.int32()), pa.array(profile.ravel()))
             else:
                 found = pa.array((profile @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1), pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -51,17 +49,16 @@ def _schema(rows: DataFrame, more: str) -> StructType:
     return StructType(rows.schema.fields + StructType.fromDDL(more).fields)
 
 
-def topic_centres(docs: DataFrame, topics: int = TOPICS, fit_rows: int = FIT_ROWS) -> np.ndarray:
-    """Centres of ``topics`` clusters of word profiles, fitted on at most ``fit_rows`` documents."""
-    ids = (docs.filter(F.col("doc_id").isNotNull() & (F.length("text") > 0)).select("doc_id").distinct()
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
-    chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select(F.struct("text").alias("row"))
-    profiles = (chosen.mapInArrow(lambda batches: _profiles(batches, None), _schema(chosen, "tokens bigint, found array<double>"))
-                .select(array_to_vector("found").alias("features")).cache())
+def topic_centres(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Centres of ``topics`` clusters of the word profiles of all documents with words."""
+    rows = docs.select(F.struct("text").alias("row"))
+    profiles = (rows.mapInArrow(lambda batches: _profiles(batches, None), _schema(rows, "tokens bigint, found array<double>"))
+                .filter("tokens > 0").select(array_to_vector("found").alias("features")).cache())
     try:
         if profiles.count() <= topics:
             return np.zeros((1, BUCKETS))
-        return np.array(KMeans(k=topics, seed=7, maxIter=10).fit(profiles).clusterCenters())
+        # The block solver fails when there are fewer different profiles than topics.
+        return np.array(KMeans(k=topics, seed=7, maxIter=10, solver="row").fit(profiles).clusterCenters())
     finally:
         profiles.unpersist()
 

@@ -18,7 +18,7 @@ from tamperscope.llm.private_data import hide_private_data
 from tamperscope.llm.repeated_passages import remove_repeated_passages
 from tamperscope.llm.similar_vectors import similar_vectors
 from tamperscope.llm.site_quality import judge_sites_and_texts
-from tamperscope.llm.source_mixing import keep_probabilities, mix_documents, rake
+from tamperscope.llm.source_mixing import keep_probabilities, mix_documents, rake, topic_centres
 from tamperscope.llm.token_pieces import json_encoder, rank_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -146,6 +146,11 @@ def test_mix_is_as_large_as_its_targets_allow():
     assert abs(kept.sum() - 60) < 1 and abs(kept[1] + kept[3] - 30) < 0.5 and chances.max() <= 1
 
 
+def test_topics_are_learned_from_all_documents(spark):
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "IF(id = 7, 'another topic', 'same words') AS text")
+    assert len(topic_centres(docs, 2)) == 2
+
+
 def test_byte_pairs_equal_the_library_also_in_chunks(spark):
     texts = [PROSE * (2 * CHUNK // len(PROSE) + 1), "x" * (CHUNK + 9), "don't  stop 漢字\n\n", None]
     with open(os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
