@@ -21,7 +21,7 @@ from tamperscope.llm.token_pieces import SPLIT_PATTERN
 
 SLICE_BYTES = 2_000_000
 #: Pieces that are remembered from slice to slice; forgotten all at once when full.
-MEMORY = 700_000
+MEMORY = 300_000
 BYTE = np.arange(256)
 #: May end a visible character: ASCII from "!", or the second byte of a letter such as "é".
 VISIBLE = (BYTE > 32) & (BYTE < 127)
