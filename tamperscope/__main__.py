@@ -5,7 +5,7 @@
     python -m tamperscope save-kpis TABLE_FOLDER KPI_TABLE [--master local[8]]
     python -m tamperscope save-durations TABLE_FOLDER OBSERVATIONS_TABLE
     python -m tamperscope publish TABLE_FOLDER OUTPUT_FOLDER [--clean]
-    python -m tamperscope follow ingest|event-monitor|batch-monitor TABLE_FOLDER ROOT
+    python -m tamperscope follow ingest|event-monitor|batch-monitor|offset-monitor TABLE_FOLDER ROOT
 
 Results are written as Parquet to OUTPUT_FOLDER, which must not exist yet. ``follow``
 reads the messages that are new since its last run on the same ROOT, and stops.
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     publish.add_argument("--clean", action="store_true", help="publish without attacks")
     publish.add_argument("--master", default=None)
     follow = sub.add_parser("follow", help="process new messages, going on where the last run stopped")
-    follow.add_argument("stream", choices=["ingest", "event-monitor", "batch-monitor"])
+    follow.add_argument("stream", choices=["ingest", "event-monitor", "batch-monitor", "offset-monitor"])
     follow.add_argument("tables")
     follow.add_argument("root")
     follow.add_argument("--master", default=None)

@@ -17,6 +17,7 @@ from tamperscope.sources.tables import ARCHIVE, MESSAGES, stream_table
 from tamperscope.streaming import archive_streams as S
 from tamperscope.streaming import ingest as I
 from tamperscope.streaming import monitor as MON
+from tamperscope.streaming import offset_monitor as OM
 from tamperscope.streaming.runner import finish
 from tamperscope.streaming.sinks import read_keyed
 
@@ -31,14 +32,15 @@ def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def follow_messages(spark: SparkSession, folder: str, stream: str, root: str) -> None:
     """Process the messages that are new since the last run on ``root``.
 
-    ``stream`` is ingest, event-monitor or batch-monitor; its tables and its progress stay
+    ``stream`` is ingest, event-monitor, batch-monitor or offset-monitor; its tables and its progress stay
     under ``root``, which all executors must share.
     """
     messages = _source(spark, folder, MESSAGES)
     if stream == "ingest":
         I.run_ingest(spark, messages, root)
     else:
-        starts = {"event-monitor": MON.start_event_window_monitor, "batch-monitor": MON.start_batch_monitor}
+        starts = {"event-monitor": MON.start_event_window_monitor, "batch-monitor": MON.start_batch_monitor,
+                  "offset-monitor": OM.start_offset_monitor}
         finish(starts[stream](messages, root))
 
 
@@ -112,3 +114,11 @@ def monitor_transaction_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/kpis").select(
         "batch_id", "kpi_name", "kpi_value", "threshold", "is_anomaly", "computed_at",
         "processing_start", "processing_end")
+
+
+def monitor_batch_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Six integrity KPIs of every 100 message offsets, kept by the replayable monitor."""
+    root = run_folder(spark, "offset-monitor")
+    finish(OM.start_offset_monitor(_source(spark, folder, MESSAGES), root))
+    return OM.current_kpis(spark, root).select(
+        "batch_id", "kpi_name", "kpi_value", "threshold", "is_anomaly", "computed_at")

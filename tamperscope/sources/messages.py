@@ -141,11 +141,11 @@ def source_key(partition: str = "topic_partition", offset: str = "msg_offset") -
     return F.concat_ws("-", F.col(partition).cast("string"), F.col(offset).cast("string"))
 
 
-def stamp_ingest(decoded: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def stamp_ingest(decoded: DataFrame, ingested_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add row_key from source coordinates and an ingest time (default: now).
 
     Flags keep their decoded values: an explicit or missing NULL stays NULL.
     """
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
     return decoded.select(source_key().alias("row_key"), *FIELD_NAMES,
-                          stamp.cast("timestamp").alias("ingested_at"))
+                          stamp.cast("timestamp").alias("ingested_at"), *keep)

@@ -99,6 +99,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def folder_numbers(spark: SparkSession, table: str, column: str) -> list[int]:
+    """The values that a numeric first partition column has in a table; none if there is no table."""
+    if not path_exists(spark, table):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+    return [int(name.removeprefix(f"{column}=")) for name in names if name.startswith(f"{column}=")]
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of one table of the folder.

@@ -36,9 +36,9 @@ def check(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("reject_reason", M.archive_reject_reason(decoded))
 
 
-def archive_rows(checked: DataFrame) -> DataFrame:
-    """Accepted messages as archive rows keyed by source coordinates."""
-    return M.stamp_ingest(checked.filter(F.col("reject_reason").isNull()))
+def archive_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted messages as archive rows keyed by source coordinates; ``keep`` names further columns."""
+    return M.stamp_ingest(checked.filter(F.col("reject_reason").isNull()), keep=keep)
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
