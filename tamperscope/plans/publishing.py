@@ -20,7 +20,7 @@ from tamperscope.operators.ordered import running_count
 from tamperscope.plans.archive_kpis import kpis_of_rows
 from tamperscope.plans.observability import append_observations
 from tamperscope.operators.windows import HOUR, tumble
-from tamperscope.session import checkpoint_root, use_utc
+from tamperscope.session import checkpoint_root, run_folder, use_utc
 from tamperscope.sources.messages import encode
 from tamperscope.sources.tables import ARCHIVE, read_table, spread
 
@@ -162,11 +162,16 @@ def publish_attacked_transactions(spark: SparkSession, folder: str) -> DataFrame
 def publish(spark: SparkSession, folder: str, out: str, attacked: bool = True) -> None:
     """Write the gated archive, attacked first unless told otherwise, to the new folder ``out``.
 
-    messages holds the accepted rows, rejected the others with their reason; sent_by_user,
-    attacks_by_type and gate_totals are side counts, and observations tells how long
-    writing the messages took. The gated rows are computed once and reused.
+    messages holds the accepted rows with repaired values, rejected the others with their
+    reason and their values from before the repair; sent_by_user, attacks_by_type and
+    gate_totals are side counts, and observations tells how long writing the messages took.
+    The gated rows are computed once and reused.
     """
-    gated = (attacked_and_gated if attacked else gated_archive)(spark, folder).persist()
+    rows = _archive(spark, folder).select(*TX_COLUMNS)
+    if attacked:
+        rows = A.attack(rows)
+    as_stored = {f"stored_{name}": F.col(name) for name in ("price", "quantity")}
+    gated = G.repaired_and_gated(rows.select(*TX_COLUMNS).withColumns(as_stored)).persist()
     accepted, rejected = G.split(gated)
     G.gate_totals(gated).write.parquet(f"{out}/gate_totals")
     started = time.time()
@@ -174,12 +179,20 @@ def publish(spark: SparkSession, folder: str, out: str, attacked: bool = True) -
     sent = spark.range(1).select(F.lit("send").alias("metric"), F.current_timestamp().alias("observed_at"),
                                  F.lit(time.time() - started).alias("seconds"))
     append_observations(sent, f"{out}/observations")
-    rejected.write.parquet(f"{out}/rejected")
+    rejected.withColumns({name: F.col(f"stored_{name}") for name in ("price", "quantity")}).select(
+        *TX_COLUMNS, "reject_reason").write.parquet(f"{out}/rejected")
     G.sent_by_user(accepted).write.parquet(f"{out}/sent_by_user")
     G.attacks_by_type(accepted).write.parquet(f"{out}/attacks_by_type")
     gated.unpersist()
 
 
+def publish_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the archive as messages and return the rejected rows as they were stored."""
+    out = run_folder(spark, "published")
+    publish(spark, folder, out, attacked=False)
+    return spark.read.parquet(f"{out}/rejected")
+
+
 def attack_gate_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per attack type ('none' for clean rows): attacked, rejected by each gate, accepted."""
     gated = attacked_and_gated(spark, folder)

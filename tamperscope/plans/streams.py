@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamperscope.session import run_folder, use_utc
-from tamperscope.sources.tables import ARCHIVE, MESSAGES, stream_table
+from tamperscope.sources.tables import ARCHIVE, MESSAGES, read_table, stream_table
 from tamperscope.streaming import archive_streams as S
 from tamperscope.streaming import ingest as I
 from tamperscope.streaming import monitor as MON
 from tamperscope.streaming import offset_monitor as OM
+from tamperscope.streaming import scoring as SC
 from tamperscope.streaming.runner import finish
 from tamperscope.streaming.sinks import read_keyed
 
@@ -122,3 +123,12 @@ def monitor_batch_kpis(spark: SparkSession, folder: str) -> DataFrame:
     finish(OM.start_offset_monitor(_source(spark, folder, MESSAGES), root))
     return OM.current_kpis(spark, root).select(
         "batch_id", "kpi_name", "kpi_value", "threshold", "is_anomaly", "computed_at")
+
+
+def score_transaction_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of being poisoned of each accepted message, learned from the labelled archive."""
+    root = run_folder(spark, "scoring")
+    messages = _source(spark, folder, MESSAGES)
+    model = SC.train_message_model(read_table(spark, folder, ARCHIVE), f"{root}/model")
+    finish(SC.start_scoring(messages, model, f"{root}/scores", f"{root}/_checkpoint"))
+    return spark.read.parquet(f"{root}/scores")

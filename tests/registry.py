@@ -2,11 +2,16 @@
 
 from tamperscope.plans import archive_kpis as AK
 from tamperscope.plans import archive_reports as AR
+from tamperscope.plans import investigations as IN
 from tamperscope.plans import kpi_history as KH
 from tamperscope.plans import observability as OB
 from tamperscope.plans import publishing as PB
 
 WITH_SQL = {
+    "attack_detectability": IN.attack_detectability,
+    "detection_delay": IN.detection_delay,
+    "incident_report": IN.incident_report,
+    "publish_transactions": PB.publish_transactions,
     "integrity_kpis": AK.integrity_kpis,
     "window_stats": AK.window_stats_job,
     "data_volume": AK.data_volume_job,
