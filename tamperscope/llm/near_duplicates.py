@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tamperscope.llm.arrays import mix, ragged, shingles, slices
 from tamperscope.llm.components import connected_components, frozen
+from tamperscope.operators.joins import sized_for_broadcast
 
 BANDS, ROWS = 24, 5
 #: Buckets of up to this many texts are compared pair by pair, larger ones through hubs first.
 PAIRWISE = 12
+#: Ids of documents to leave out that are broadcast; more are joined by a shuffle.
+MOST_CHANGED = 2_000_000
 
 
 def superminhash(hashes: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndarray:
@@ -155,12 +158,26 @@ def unsettled_pairs(shared: DataFrame, classes: DataFrame, components: DataFrame
                           .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")))
 
 
+def marked_rows(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` is in ``ids``, and few others; ``rows`` are not shuffled.
+
+    Every id sets one of 2**27 bits. The 64-bit words with a bit set are broadcast, 2**21
+    of them at most. With very many ids more of the other rows stay.
+    """
+    place = F.xxhash64(key)
+    word = F.shiftrightunsigned(place, 43).alias("word")
+    bit = F.expr(f"shiftleft(1L, CAST(xxhash64({key}) & 63 AS INT))")
+    words = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    found = rows.withColumn("word", word).join(F.broadcast(words), "word")
+    return found.filter(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets share at least ``percent`` of their union."""
     pairs = frozen(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint").alias("rep"), "text")
-    sets = frozen(texts.join(wanted, "rep", "left_semi").mapInArrow(
+    sets = frozen(marked_rows(texts, wanted, "rep").mapInArrow(
         lambda batches: _shingle_sets(batches, shingle_words), "rep bigint, shingles array<bigint>")
         .groupBy("rep").agg(F.max("shingles").alias("shingles")))
     return (pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -206,9 +223,16 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
 
     All columns stay. Of rows that repeat a doc_id one stays; rows without one all stay.
     """
-    kept = near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.filter("doc_id is null")))
+    ids = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    # Texts are not shuffled while the ids that need a change are few enough to broadcast.
+    changed = sized_for_broadcast(ids.filter("doc_id is not null and (not kept or rows > 1)").select(
+        F.col("doc_id").alias("changed"), "kept"), MOST_CHANGED)
+    same = F.col("doc_id") == F.col("changed")
+    repeated = changed.filter("kept")
+    rest = docs.join(changed.select("changed"), same, "left_anti")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionByName(docs.join(repeated.select("changed"), same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
