@@ -9,11 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tamperscope.llm.arrays import ragged
 from tamperscope.llm.components import connected_components, frozen, stored
+from tamperscope.operators.joins import sized_for_broadcast
 
-TABLES, HASHES = 16, 2
+#: At cosine 0.9 two vectors of 64 dimensions share a bucket with a chance of 99 %.
+TABLES, HASHES = 5, 2
 #: Vectors of a bucket that are compared in one go; larger buckets are split into blocks.
 BLOCK = 1024
+#: What the vectors that are compared with each other have in common.
+GROUP = ["size", "table", "key", "low", "high"]
 
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -34,7 +39,7 @@ def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
 
 
 def bucket_keys(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
-    """Buckets of unit vectors, shape (n, tables, 1 + HASHES).
+    """Buckets of unit vectors in each table, shape (n, tables, 1 + HASHES).
 
     A hash is the signed axis closest to the rotated vector. A vector lies in the bucket
     of its HASHES nearest axes, and in those where one of them is replaced by the second
@@ -44,7 +49,7 @@ def bucket_keys(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
     size = 1 << max(1, (dims - 1).bit_length())
     padded = np.zeros((n, size))
     padded[:, :dims] = vectors
-    keys = np.empty((n, tables, 1 + HASHES), dtype=np.int64)
+    keys = np.empty((n, tables, 1 + HASHES), dtype=np.int32)
     rows = np.arange(n)
     for table in range(tables):
         best, second = [], []
@@ -57,42 +62,48 @@ def bucket_keys(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
             best.append(2 * first + (turned[rows, first] > 0))
             second.append(2 * other + (turned[rows, other] > 0))
         for probe in range(1 + HASHES):
-            key = np.full(n, dims * tables + table, dtype=np.int64)
+            key = np.zeros(n, dtype=np.int64)
             for number in range(HASHES):
                 key = key * (2 * size) + (second if probe == number + 1 else best)[number]
-            keys[:, table, probe] = key
+            keys[:, table, probe] = key % (2 ** 31 - 1)  # no change up to 16,384 dimensions
     return keys
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 in double precision; not finite where there is none."""
+    vectors = vectors.astype(np.float64)
+    with np.errstate(all="ignore"):
+        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+        return vectors / np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
+
+
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = np.array([len(x) if x is not None else 0 for x in batch["embedding"].to_pylist()])
+        lengths = batch["embedding"].value_lengths().to_numpy(zero_copy_only=False)
         for dims in np.unique(lengths[lengths > 0]):
             part = batch.filter(pa.array(lengths == dims))
-            vectors = np.array(part["embedding"].to_pylist(), dtype=np.float64)
-            with np.errstate(all="ignore"):
-                vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-                vectors /= np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
+            stored = part["embedding"].flatten().to_numpy().reshape(len(part), -1)
+            vectors = unit(stored)
             good = np.isfinite(vectors).all(axis=1)
-            part, vectors = part.filter(pa.array(good)), vectors[good]
-            keys = bucket_keys(vectors)
+            keys = bucket_keys(vectors[good])
+            part, stored = part.filter(pa.array(good)), stored[good]
             yield pa.RecordBatch.from_arrays(
-                [part["rep"], part["times"], pa.array([row.tobytes() for row in vectors], pa.binary()),
-                 pa.array(keys.reshape(len(keys), -1).tolist(), pa.list_(pa.int64()))],
+                [part["rep"], part["times"], pa.array([row.tobytes() for row in stored], pa.binary()),
+                 ragged(keys.ravel(), np.arange(len(keys) + 1) * TABLES * (1 + HASHES), pa.int32())],
                 names=["rep", "times", "vector", "keys"])
 
 
 def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The first bucket that pairs of vectors share, from their keys (m, tables, probes)."""
-    found = np.zeros(len(a), dtype=np.int64)
+    """Table and key of the first bucket that pairs of vectors share, from their keys (m, tables, probes)."""
+    found = np.full((len(a), 2), -1, dtype=np.int64)
     for table in range(a.shape[1] - 1, -1, -1):
         for i in range(a.shape[2] - 1, -1, -1):
             shared = (a[:, table, i, None] == b[:, table]).any(axis=1)
-            found[shared] = a[shared, table, i]
+            found[shared, 0], found[shared, 1] = table, a[shared, table, i]
     return found
 
 
-def _compared(rows: dict[str, np.ndarray], key: int, least: float) -> pa.RecordBatch | None:
+def _compared(rows: dict[str, np.ndarray], table: int, key: int, least: float) -> pa.RecordBatch | None:
     """Links among the vectors of a bucket, or between its blocks ``low`` and ``high``."""
     vectors, reps, side = rows["vector"], rows["rep"], rows["block"]
     close = vectors @ vectors.T >= least
@@ -103,7 +114,8 @@ def _compared(rows: dict[str, np.ndarray], key: int, least: float) -> pa.RecordB
     if not len(a):
         return None
     # Vectors can share several buckets; a link counts in the first one only.
-    own = _first_meeting(rows["keys"][np.where(reps[a] < reps[b], a, b)], rows["keys"][np.where(reps[a] < reps[b], b, a)]) == key
+    own = _first_meeting(rows["keys"][np.where(reps[a] < reps[b], a, b)], rows["keys"][np.where(reps[a] < reps[b], b, a)])
+    own = (own == (table, key)).all(axis=1)
     links = (np.bincount(a[own], rows["times"][b[own]], len(reps)) + np.bincount(b[own], rows["times"][a[own]], len(reps)))
     root = reps.copy()
     while True:
@@ -116,13 +128,12 @@ def _compared(rows: dict[str, np.ndarray], key: int, least: float) -> pa.RecordB
         [pa.array(reps[some]), pa.array(root[some]), pa.array(links[some].astype(np.int64))], names=["a", "b", "links"])
 
 
-def _linked(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Compare the vectors of each bucket; rows come sorted by (key, low, high)."""
+def _linked(batches: Iterator[pa.RecordBatch], least: float, kind: str) -> Iterator[pa.RecordBatch]:
+    """Compare the vectors of each bucket; rows come sorted by GROUP. ``kind`` is the type of stored components."""
     held: pa.Table | None = None
-    names = ["key", "low", "high"]
 
     def groups(table: pa.Table, final: bool) -> tuple[list[pa.RecordBatch], pa.Table | None]:
-        marks = np.stack([table[name].to_numpy() for name in names])
+        marks = np.stack([table[name].to_numpy() for name in GROUP])
         edges = np.concatenate(([0], np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1, [table.num_rows]))
         last = len(edges) - 1 if final else len(edges) - 2
         found = []
@@ -131,9 +142,9 @@ def _linked(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
                 continue
             part = table.slice(start, end - start)
             rows = {name: part[name].to_numpy() for name in ("rep", "times", "block", "low", "high")}
-            rows["vector"] = np.frombuffer(b"".join(part["vector"].to_pylist()), dtype=np.float64).reshape(end - start, -1)
+            rows["vector"] = unit(np.frombuffer(b"".join(part["vector"].to_pylist()), dtype=kind).reshape(end - start, -1))
             rows["keys"] = np.array(part["keys"].combine_chunks().flatten()).reshape(end - start, TABLES, 1 + HASHES)
-            result = _compared(rows, int(marks[0, start]), least)
+            result = _compared(rows, int(marks[1, start]), int(marks[2, start]), least)
             if result is not None:
                 found.append(result)
         return found, None if final else table.slice(edges[last])
@@ -164,19 +175,23 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     rows = vectors.select("vec_id", "embedding", *prints, F.coalesce(usable, F.lit(False)).alias("usable"))
     classes = stored(rows.filter("usable and vec_id is not null").groupBy("print_a", "print_b").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("times"), F.any_value("embedding").alias("embedding")), "vectors")
+    kind = "float32" if dict(classes.dtypes)["embedding"] == "array<float>" else "float64"
     hashed = (classes.select("rep", "times", "embedding")
-              .mapInArrow(_hashed, "rep bigint, times bigint, vector binary, keys array<bigint>"))
+              .mapInArrow(_hashed, "rep bigint, times bigint, vector binary, keys array<int>"))
     hashed = stored(hashed, "hashes")
-    large = (hashed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("size"))
-             .filter(F.col("size") > BLOCK).select("key", F.ceil(F.col("size") / (BLOCK // 2)).cast("int").alias("blocks")))
-    placed = (hashed.withColumn("key", F.explode(F.array_distinct("keys"))).join(large, "key", "left")
+    bucket = ["size", "table", "key"]
+    met = hashed.select("*", F.octet_length("vector").alias("size"), F.posexplode("keys").alias("place", "key")).withColumn(
+        "table", F.floor(F.col("place") / (1 + HASHES)).cast("int")).drop("place")
+    large = (met.groupBy(*bucket).agg(F.count("*").alias("members")).filter(F.col("members") > BLOCK)
+             .select(*bucket, F.ceil(F.col("members") / (BLOCK // 2)).cast("int").alias("blocks")))
+    placed = (met.join(sized_for_broadcast(large), bucket, "left")
               .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
               .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+              .select(*bucket, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       "block", "rep", "times", "vector", "keys"))
-    found = frozen(placed.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-                   .mapInArrow(lambda batches: _linked(batches, least), "a bigint, b bigint, links bigint"))
+    found = frozen(placed.repartition(*GROUP).sortWithinPartitions(*GROUP)
+                   .mapInArrow(lambda batches: _linked(batches, least, kind), "a bigint, b bigint, links bigint"))
     links = found.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select("a", "b")).withColumnRenamed("node", "rep")
     named = (classes.drop("embedding").join(links, "rep", "left").join(components, "rep", "left")
