@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,13 +22,15 @@ MAX_CELLS = 200_000
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 #: How far a share of the mix may be off its target.
 TOLERANCE = 0.001
-#: Sources and topics get shares in proportion to their tokens raised to this power.
-FLATTEN = 0.9
+#: Sources get shares in proportion to their tokens raised to this power, languages and
+#: topics without given shares keep theirs: the smallest topics are mostly odd texts.
+FLATTEN = (0.9, 1.0, 1.0)
 
 Shares = dict[str | int | None, float]
+Topics = tuple[dict[str | None, np.ndarray], np.ndarray]
 
 
-def _profiles(batches: Iterator[pa.RecordBatch], centres: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _profiles(batches: Iterator[pa.RecordBatch], topics: Topics | None) -> Iterator[pa.RecordBatch]:
     """Adds token counts, and either word-hash profiles or the nearest topic centre."""
     for batch in batches:
         for start, end, texts in slices(batch["row"].field("text"), lower=True):
@@ -36,29 +39,39 @@ def _profiles(batches: Iterator[pa.RecordBatch], centres: np.ndarray | None) ->
             cells = owner * BUCKETS + (texts.hashes % np.uint64(BUCKETS)).astype(np.int64)
             profile = np.sqrt(np.bincount(cells, minlength=(end - start) * BUCKETS).reshape(-1, BUCKETS))
             profile /= np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
-            if centres is None:
+            if topics is None:
                 found = pa.ListArray.from_arrays(pa.array(np.arange(end - start + 1) * BUCKETS, pa.int32()), pa.array(profile.ravel()))
             else:
+                usual, centres = topics
+                languages = batch["row"].field("lang").slice(start, end - start).to_pylist()
+                profile -= np.array([usual.get(lang, np.zeros(BUCKETS)) for lang in languages])
                 found = pa.array((profile @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch["row"].slice(start, end - start), pa.array(counts, pa.int64()), found],
-                names=["row", "tokens", "found" if centres is None else "topic"])
+                names=["row", "tokens", "found" if topics is None else "topic"])
 
 
 def _schema(rows: DataFrame, more: str) -> StructType:
     return StructType(rows.schema.fields + StructType.fromDDL(more).fields)
 
 
-def topic_centres(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
-    """Centres of ``topics`` clusters of the word profiles of all documents with words."""
-    rows = docs.select(F.struct("text").alias("row"))
+def topic_centres(docs: DataFrame, topics: int = TOPICS) -> Topics:
+    """The mean word profile of each language, and centres of ``topics`` clusters of how
+    the profiles of all documents with words differ from it. Without the means the
+    clusters would be the languages.
+    """
+    rows = docs.select(F.struct("text", "lang").alias("row"))
     profiles = (rows.mapInArrow(lambda batches: _profiles(batches, None), _schema(rows, "tokens bigint, found array<double>"))
-                .filter("tokens > 0").select(array_to_vector("found").alias("features")).cache())
+                .filter("tokens > 0").select("row.lang", array_to_vector("found").alias("profile")).cache())
     try:
         if profiles.count() <= topics:
-            return np.zeros((1, BUCKETS))
+            return {}, np.zeros((1, BUCKETS))
+        means = profiles.groupBy("lang").agg(vector_to_array(Summarizer.mean(F.col("profile"))).alias("usual"))
+        usual = {row["lang"]: np.array(row["usual"]) for row in means.collect()}
+        differing = profiles.alias("p").join(F.broadcast(means.alias("m")), F.col("p.lang").eqNullSafe(F.col("m.lang"))).select(
+            array_to_vector(F.zip_with(vector_to_array("profile"), "usual", lambda x, y: x - y)).alias("features"))
         # The block solver fails when there are fewer different profiles than topics.
-        return np.array(KMeans(k=topics, seed=7, maxIter=10, solver="row").fit(profiles).clusterCenters())
+        return usual, np.array(KMeans(k=topics, seed=7, maxIter=10, solver="row").fit(differing).clusterCenters())
     finally:
         profiles.unpersist()
 
@@ -84,11 +97,11 @@ def rake(tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray]
     return weight * tokens.sum() / np.maximum(tokens, 1e-300)
 
 
-def _targets(names: list, group: np.ndarray, tokens: np.ndarray, shares: Shares | None) -> np.ndarray:
+def _targets(names: list, group: np.ndarray, tokens: np.ndarray, shares: Shares | None, flatten: float) -> np.ndarray:
     have = np.bincount(group, weights=tokens, minlength=len(names))
     have = have / have.sum()
     if shares is None:
-        wanted = have ** FLATTEN
+        wanted = have ** flatten
     else:
         named = np.array([name in shares for name in names])
         wanted = have.copy()
@@ -137,7 +150,7 @@ def keep_probabilities(cells: list, shares: tuple[Shares | None, Shares | None,
         names = sorted({cell[k] for cell in cells}, key=lambda name: (name is None, str(name)))
         number = {name: i for i, name in enumerate(names)}
         groups.append(np.array([number[cell[k]] for cell in cells]))
-        targets.append(_targets(names, groups[-1], tokens, shares[k]))
+        targets.append(_targets(names, groups[-1], tokens, shares[k], FLATTEN[k]))
     factors = rake(tokens, groups, targets)
     factors[tokens == 0] = 0
     factors *= tokens.sum() / (factors * tokens).sum()

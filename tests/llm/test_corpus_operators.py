@@ -147,8 +147,8 @@ def test_mix_is_as_large_as_its_targets_allow():
 
 
 def test_topics_are_learned_from_all_documents(spark):
-    docs = spark.range(50_000).selectExpr("id AS doc_id", "IF(id = 7, 'another topic', 'same words') AS text")
-    assert len(topic_centres(docs, 2)) == 2
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "IF(id = 7, 'another topic', 'same words') AS text", "'en' AS lang")
+    assert len(topic_centres(docs, 2)[1]) == 2
 
 
 def test_byte_pairs_equal_the_library_also_in_chunks(spark):
