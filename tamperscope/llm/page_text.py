@@ -43,6 +43,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.features, self.texts, self.labels = [-1], [["root"]], [None], [0]
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.depths: Counter[str] = Counter()  # how many elements of each name are open
         self.run: list[str] = []
         self.linked = 0
         self.feed(html)
@@ -56,6 +57,24 @@ class PageTree(HTMLParser):
         self.labels.append(label)
         return len(self.parents) - 1
 
+    def _push(self, tag: str, node: int, silent: bool) -> None:
+        self.open.append((tag, node, silent))
+        self.depths[tag] += 1
+
+    def _cut(self, depth: int) -> None:
+        """Close all open elements from this depth on."""
+        self.depths.subtract(tag for tag, _, _ in self.open[depth:])
+        del self.open[depth:]
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """A comment that is never closed takes the rest of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections like <![if ...]> end at the next bracket, as comments do in browsers."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def end_run(self) -> None:
         text = _SPACE.sub(" ", "".join(self.run)).strip()
         if text:
@@ -67,45 +86,49 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.open[-1][0] == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self._cut(-1)
         if tag in CLOSES:
             closing, stoppers = CLOSES[tag]
-            for depth in range(len(self.open) - 1, 0, -1):
+            for depth in range(len(self.open) - 1, 0, -1) if any(self.depths[name] > 0 for name in closing) else ():
                 if self.open[depth][0] in stoppers:
                     break
                 if self.open[depth][0] in closing:
                     self.end_run()
-                    del self.open[depth:]
+                    self._cut(depth)
                     break
         silent = self.open[-1][2] or tag in SILENT
         if tag in INLINE:
             if tag in ("br", "img"):
                 self.run.append(" ")
             if tag not in VOID:
-                self.open.append((tag, self.open[-1][1], silent))
+                self._push(tag, self.open[-1][1], silent)
             return
         self.end_run()
         if tag in VOID:
             return
         given = dict(attrs)
         names = " ".join(given.get(name) or "" for name in ("id", "class", "role")).lower()
+        if tag == "div" == self.open[-1][0] and not given and self.features[self.open[-1][1]] == ["tag:div"]:
+            # Bare boxes in bare boxes say nothing more, however deep they go.
+            self._push(tag, self.open[-1][1], silent)
+            return
         label = 1 if "data-main" in given else 0 if "data-rest" in given else self.labels[self.open[-1][1]]
         node = self._node([f"tag:{tag}", *{f"name:{word}" for word in _WORD.findall(names)}], None, label)
-        self.open.append((tag, node, silent))
+        self._push(tag, node, silent)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.depths[tag] > 0 else ():
             if self.open[depth][0] == tag:
                 if any(name not in INLINE for name, _, _ in self.open[depth:]):
                     self.end_run()
-                del self.open[depth:]
+                self._cut(depth)
                 return
             if tag in INLINE and self.open[depth][0] not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
-            self.open.pop()
+            self._cut(-1)
         if not self.open[-1][2]:
             self.run.append(data)
             if any(name == "a" for name, _, _ in self.open[-4:]):
