@@ -44,6 +44,10 @@ MAYBE_LAX = (r'"(?:tx_id|user_id|event_time|category|attack_type)"\s*+:\s*+(?!"|
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 LITERALS = rf"(?s)({_STRING}\s*+:)|{_STRING}"
 TRAILING_TEXT = r"^\s*+\{[^{}]*+\}\s*+\S"
+#: An innermost object or list that something stands before. Taking these out so many times
+#: leaves the top level, so that keys inside of other values are not taken for fields.
+NESTED = r"(\S)\s*+[{\[][^{}\[\]]*+[}\]]"
+DEEPEST = 12
 
 
 def parse_event_time(text: Column) -> Column:
@@ -67,7 +71,10 @@ def decode(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     """
     text = F.col(value)
     parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_m")
-    shape = F.when(text.rlike(MAYBE_LAX), F.regexp_replace(text, LITERALS, "$1~")).alias("_shape")
+    top = F.regexp_replace(text, LITERALS, "$1~")
+    for _ in range(DEEPEST):
+        top = F.regexp_replace(top, NESTED, "$1 0")
+    shape = F.when(text.rlike(MAYBE_LAX), top).alias("_shape")
     staged = messages.select(*keep, text.alias("_value"), parsed, shape)
     lax = F.col("_shape").isNotNull()
     surplus = lax & F.col("_shape").rlike(TRAILING_TEXT)
