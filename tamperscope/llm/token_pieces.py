@@ -20,7 +20,8 @@ from tamperscope.llm.arrays import utf8
 
 SLICE_BYTES = 6_000_000
 #: Pieces whose ids are remembered from slice to slice; forgotten all at once when full.
-MEMORY = 800_000
+#: The encoder of rank files is fast, so it can do with fewer.
+MEMORY, RANK_MEMORY = 800_000, 200_000
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _GAP = np.zeros(256, dtype=bool)
 _GAP[[32, 9, 10, 11, 12, 13]] = True
@@ -72,8 +73,8 @@ def piece_edges(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
 class ColumnEncoder:
     """Encodes string columns; remembers the ids of pieces it has seen."""
 
-    def __init__(self, encode: Encoder):
-        self.encode = encode
+    def __init__(self, encode: Encoder, memory: int = MEMORY):
+        self.encode, self.memory = encode, memory
         self.forget()
 
     def forget(self) -> None:
@@ -82,7 +83,7 @@ class ColumnEncoder:
 
     def _numbers(self, pieces: list[bytes]) -> np.ndarray:
         """Where the ids of each piece are; new pieces are encoded first."""
-        if len(self.numbers) > MEMORY:
+        if len(self.numbers) > self.memory:
             self.forget()
         fresh = [piece for piece in pieces if piece not in self.numbers]
         self.numbers.update(zip(fresh, range(len(self.sizes), len(self.sizes) + len(fresh))))
@@ -125,4 +126,4 @@ def json_column_encoder(tokenizer_json: str) -> ColumnEncoder:
 def rank_column_encoder(ranks_file: bytes) -> tuple[ColumnEncoder, list[bytes]]:
     """Likewise for a .tiktoken file; also the bytes of every id."""
     encode, token = rank_encoder(ranks_file)
-    return ColumnEncoder(encode), [token(i) for i in range(ranks_file.count(b"\n"))]
+    return ColumnEncoder(encode, RANK_MEMORY), [token(i) for i in range(ranks_file.count(b"\n"))]
