@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tamperscope.llm.arrays import slices
+from tamperscope.llm.components import stored
 
 BUCKETS, TOPICS = 64, 8
 #: Different (source, language, topic) combinations; more are an error, not a cut.
@@ -30,10 +31,16 @@ Shares = dict[str | int | None, float]
 Topics = tuple[dict[str | None, np.ndarray], np.ndarray]
 
 
-def _profiles(batches: Iterator[pa.RecordBatch], topics: Topics | None) -> Iterator[pa.RecordBatch]:
-    """Adds token counts, and either word-hash profiles or the nearest topic centre."""
+def _profiles(batches: Iterator[pa.RecordBatch], topics: Topics | None,
+              names: tuple[str, ...] | None = None) -> Iterator[pa.RecordBatch]:
+    """Adds token counts, and either word-hash profiles or the nearest topic centre.
+
+    Only the columns ``names`` of the rows go back to Spark, all of them by default.
+    """
     for batch in batches:
-        for start, end, texts in slices(batch["row"].field("text"), lower=True):
+        whole = batch["row"]
+        back = whole if names is None else pa.StructArray.from_arrays([whole.field(name) for name in names], names=names)
+        for start, end, texts in slices(whole.field("text"), lower=True):
             counts = np.diff(texts.first)
             owner = np.repeat(np.arange(end - start), counts)
             cells = owner * BUCKETS + (texts.hashes % np.uint64(BUCKETS)).astype(np.int64)
@@ -43,11 +50,11 @@ def _profiles(batches: Iterator[pa.RecordBatch], topics: Topics | None) -> Itera
                 found = pa.ListArray.from_arrays(pa.array(np.arange(end - start + 1) * BUCKETS, pa.int32()), pa.array(profile.ravel()))
             else:
                 usual, centres = topics
-                languages = batch["row"].field("lang").slice(start, end - start).to_pylist()
+                languages = whole.field("lang").slice(start, end - start).to_pylist()
                 profile -= np.array([usual.get(lang, np.zeros(BUCKETS)) for lang in languages])
                 found = pa.array((profile @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch["row"].slice(start, end - start), pa.array(counts, pa.int64()), found],
+                [back.slice(start, end - start), pa.array(counts, pa.int64()), found],
                 names=["row", "tokens", "found" if topics is None else "topic"])
 
 
@@ -61,19 +68,18 @@ def topic_centres(docs: DataFrame, topics: int = TOPICS) -> Topics:
     clusters would be the languages.
     """
     rows = docs.select(F.struct("text", "lang").alias("row"))
-    profiles = (rows.mapInArrow(lambda batches: _profiles(batches, None), _schema(rows, "tokens bigint, found array<double>"))
-                .filter("tokens > 0").select("row.lang", array_to_vector("found").alias("profile")).cache())
-    try:
-        if profiles.count() <= topics:
-            return {}, np.zeros((1, BUCKETS))
-        means = profiles.groupBy("lang").agg(vector_to_array(Summarizer.mean(F.col("profile"))).alias("usual"))
-        usual = {row["lang"]: np.array(row["usual"]) for row in means.collect()}
-        differing = profiles.alias("p").join(F.broadcast(means.alias("m")), F.col("p.lang").eqNullSafe(F.col("m.lang"))).select(
-            array_to_vector(F.zip_with(vector_to_array("profile"), "usual", lambda x, y: x - y)).alias("features"))
-        # The block solver fails when there are fewer different profiles than topics.
-        return usual, np.array(KMeans(k=topics, seed=7, maxIter=10, solver="row").fit(differing).clusterCenters())
-    finally:
-        profiles.unpersist()
+    back = docs.select(F.struct("lang").alias("row"))
+    # Stored, not cached: the clustering keeps its own copy in memory.
+    profiles = stored(rows.mapInArrow(lambda batches: _profiles(batches, None, ("lang",)), _schema(back, "tokens bigint, found array<double>"))
+                      .filter("tokens > 0").select("row.lang", "found"), "profiles")
+    if profiles.count() <= topics:
+        return {}, np.zeros((1, BUCKETS))
+    means = profiles.groupBy("lang").agg(vector_to_array(Summarizer.mean(array_to_vector("found"))).alias("usual"))
+    usual = {row["lang"]: np.array(row["usual"]) for row in means.collect()}
+    differing = profiles.alias("p").join(F.broadcast(means.alias("m")), F.col("p.lang").eqNullSafe(F.col("m.lang"))).select(
+        array_to_vector(F.zip_with("found", "usual", lambda x, y: x - y)).alias("features"))
+    # The block solver fails when there are fewer different profiles than topics.
+    return usual, np.array(KMeans(k=topics, seed=7, maxIter=10, solver="row").fit(differing).clusterCenters())
 
 
 def rake(tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray],
@@ -183,7 +189,8 @@ def mixed(docs: DataFrame, sources: Shares | None = None, languages: Shares | No
     rows = docs.select(F.struct("*").alias("row"))
     profiled = rows.mapInArrow(lambda batches: _profiles(batches, centres), _schema(rows, "tokens bigint, topic int"))
     narrow = docs.select("source", "lang", "text").select(F.struct("*").alias("row"))
-    cells = (narrow.mapInArrow(lambda batches: _profiles(batches, centres), _schema(narrow, "tokens bigint, topic int"))
+    back = docs.select(F.struct("source", "lang").alias("row"))
+    cells = (narrow.mapInArrow(lambda batches: _profiles(batches, centres, ("source", "lang")), _schema(back, "tokens bigint, topic int"))
              .groupBy("row.source", "row.lang", "topic").agg(F.sum("tokens").alias("tokens"))
              .limit(MAX_CELLS + 1).collect())
     if len(cells) > MAX_CELLS:
