@@ -7,7 +7,9 @@ one text is never split.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,24 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def gives_back_memory(step: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Return freed memory to the system at the end of every task.
+
+    Python workers outlive their tasks, and both Arrow and the C library hold on to what
+    was freed; without this an executor would carry the peaks of all earlier stages.
+    """
+    @wraps(step)
+    def run(*args):
+        try:
+            yield from step(*args)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+            if trim:
+                trim(0)
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(32))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tamperscope.llm.arrays import gives_back_memory
 from tamperscope.llm.token_pieces import rank_column_encoder, tokenizer_folder
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -48,6 +49,7 @@ def _own_part(text: str, number: int, last: bool) -> str:
     return text[start:] if last else text[start:_MEETING.search(text, CHUNK + 1).start()]
 
 
+@gives_back_memory
 def _encoded(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
     encoder, tokens = rank_column_encoder(ranks)
     decoder = Decoder(tokens)

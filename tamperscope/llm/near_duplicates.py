@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamperscope.llm.arrays import mix, ragged, shingles, slices
+from tamperscope.llm.arrays import gives_back_memory, mix, ragged, shingles, slices
 from tamperscope.llm.components import connected_components, frozen
 from tamperscope.operators.joins import sized_for_broadcast
 
@@ -47,6 +47,7 @@ def superminhash(hashes: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndar
     return best
 
 
+@gives_back_memory
 def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end, texts in slices(batch["text"], lower=True):
@@ -69,6 +70,7 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 names=["doc_id", "n_shingles", "print_a", "print_b", "sketch_a", "sketch_b", "bands"])
 
 
+@gives_back_memory
 def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end, texts in slices(batch["text"], lower=True):
@@ -78,6 +80,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
                 names=["rep", "shingles"])
 
 
+@gives_back_memory
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs (a, b) whose sorted sets share at least this percentage."""
     for batch in batches:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tamperscope.llm.arrays import slices
+from tamperscope.llm.arrays import gives_back_memory, slices
 from tamperscope.llm.components import stored
 
 BUCKETS, TOPICS = 64, 8
@@ -31,6 +31,7 @@ Shares = dict[str | int | None, float]
 Topics = tuple[dict[str | None, np.ndarray], np.ndarray]
 
 
+@gives_back_memory
 def _profiles(batches: Iterator[pa.RecordBatch], topics: Topics | None,
               names: tuple[str, ...] | None = None) -> Iterator[pa.RecordBatch]:
     """Adds token counts, and either word-hash profiles or the nearest topic centre.
