@@ -18,7 +18,8 @@ import pyarrow as pa
 
 from tamperscope.llm.arrays import utf8
 
-SLICE_BYTES = 6_000_000
+#: Bytes of text encoded at once; the ids, offsets and indexes of a slice take many times as much.
+SLICE_BYTES, RANK_SLICE_BYTES = 6_000_000, 1_500_000
 #: Pieces whose ids are remembered from slice to slice; forgotten all at once when full.
 #: The encoder of rank files is fast, so it can do with fewer.
 MEMORY, RANK_MEMORY = 800_000, 200_000
@@ -73,8 +74,8 @@ def piece_edges(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
 class ColumnEncoder:
     """Encodes string columns; remembers the ids of pieces it has seen."""
 
-    def __init__(self, encode: Encoder, memory: int = MEMORY):
-        self.encode, self.memory = encode, memory
+    def __init__(self, encode: Encoder, memory: int = MEMORY, slice_bytes: int = SLICE_BYTES):
+        self.encode, self.memory, self.slice_bytes = encode, memory, slice_bytes
         self.forget()
 
     def forget(self) -> None:
@@ -96,11 +97,11 @@ class ColumnEncoder:
         return np.fromiter(map(self.numbers.__getitem__, pieces), dtype=np.int64, count=len(pieces))
 
     def slices(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """For row ranges of about SLICE_BYTES: first row, end row, all ids, id offsets of the rows."""
+        """For row ranges of about ``slice_bytes``: first row, end row, all ids, id offsets of the rows."""
         data, offsets = utf8(column)
         start = 0
         while start < len(column):
-            end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[start] + self.slice_bytes, side="right")) - 1
             end = min(max(end, start + 1), len(column))
             rows = offsets[start:end + 1] - offsets[start]
             block = np.ascontiguousarray(data[offsets[start]:offsets[end]])
@@ -126,4 +127,4 @@ def json_column_encoder(tokenizer_json: str) -> ColumnEncoder:
 def rank_column_encoder(ranks_file: bytes) -> tuple[ColumnEncoder, list[bytes]]:
     """Likewise for a .tiktoken file; also the bytes of every id."""
     encode, token = rank_encoder(ranks_file)
-    return ColumnEncoder(encode, RANK_MEMORY), [token(i) for i in range(ranks_file.count(b"\n"))]
+    return ColumnEncoder(encode, RANK_MEMORY, RANK_SLICE_BYTES), [token(i) for i in range(ranks_file.count(b"\n"))]
