@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tamperscope.plans import (
-    archive_kpis, archive_reports, investigations, kpi_history, messages, observability, publishing, streams,
+    archive_kpis, archive_reports, investigations, kpi_history, messages, observability, publishing, releases,
+    streams,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -17,7 +18,7 @@ def jobs() -> dict[str, Job]:
     """Job name -> function of (spark, folder of tables)."""
     out: dict[str, Job] = {}
     for module in (archive_kpis, archive_reports, investigations, kpi_history, messages, observability,
-                   publishing, streams):
+                   publishing, releases, streams):
         for name, fn in vars(module).items():
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
                 continue

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tamperscope.functions.columns import MICROS_PER_SECOND, floor_to, next_tick, utc_day
 from tamperscope.operators import history as H
 from tamperscope.operators.ordered import counter_increase as counter_increase_op
+from tamperscope.operators.ordered import running_count
 from tamperscope.session import use_utc
 from tamperscope.sources.tables import GAUGES, KPI_HISTORY, LATENCY, PROGRESS, read_table
 
@@ -245,3 +246,24 @@ def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
     """Total increase of each counter over all time, bridging restarts."""
     ups = _table(spark, folder, GAUGES).filter((F.col("kind") == "counter") & _has_value())
     return counter_increase_op(ups, ["series", "label"])
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of triggers in which a feed delivered nothing, and how long it was silent.
+
+    Every empty trigger is numbered by the deliveries before it, so a run shares its
+    number with the delivery before it, and the next number is the delivery after it.
+    """
+    records = _table(spark, folder, PROGRESS).select("feed", "progress_id", "trigger_at", "num_input_rows")
+    empty = F.coalesce(F.col("num_input_rows") == 0, F.lit(False))
+    numbered = running_count(records, ~empty, ["feed", "trigger_at", "progress_id"], "k").withColumn("empty", empty)
+    runs = numbered.groupBy("feed", "k").agg(
+        F.min_by(F.when(F.col("empty"), F.col("progress_id")), F.when(F.col("empty"), F.struct("trigger_at", "progress_id"))).alias("first_empty_id"),
+        F.count_if("empty").alias("empty_triggers"),
+        F.max(F.when(~F.col("empty"), F.col("trigger_at"))).alias("last_data_at"))
+    after = runs.filter("last_data_at is not null").select(
+        F.col("feed").alias("same_feed"), (F.col("k") - 1).alias("before"), F.col("last_data_at").alias("data_again_at"))
+    silent = (F.unix_micros("data_again_at") - F.unix_micros("last_data_at")) / F.lit(float(MICROS_PER_SECOND))
+    return (runs.filter("empty_triggers > 0")
+            .join(after, F.col("feed").eqNullSafe(F.col("same_feed")) & (F.col("k") == F.col("before")), "left")
+            .select("feed", "first_empty_id", "empty_triggers", "last_data_at", "data_again_at", silent.alias("silent_seconds")))

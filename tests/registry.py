@@ -6,8 +6,12 @@ from tamperscope.plans import investigations as IN
 from tamperscope.plans import kpi_history as KH
 from tamperscope.plans import observability as OB
 from tamperscope.plans import publishing as PB
+from tamperscope.plans import releases as RE
 
 WITH_SQL = {
+    "feed_outages": OB.feed_outages,
+    "poisoning_impact": RE.poisoning_impact,
+    "release_trusted_data": RE.release_trusted_data,
     "attack_detectability": IN.attack_detectability,
     "detection_delay": IN.detection_delay,
     "incident_report": IN.incident_report,
