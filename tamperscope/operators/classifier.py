@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tamperscope.operators import kpis as K
 from tamperscope.operators.windows import FIELDS, window_stats
+from tamperscope.sources.tables import in_parts
 
 FEATURES = [
     "z_price", "z_quantity", "rel_price", "rel_quantity", "log_price", "log_quantity",
@@ -32,13 +33,17 @@ HOLDOUT_OF = 100 // HOLDOUT_BUCKETS
 
 def row_features(rows: DataFrame, key: str = "window_start") -> DataFrame:
     """Feature columns for rows that carry the window key, row_key and fields
-    (NaN already NULL)."""
+    (NaN already NULL).
+
+    The rows are dealt over tasks of bounded size before they get their features, which
+    training reads many times and which are much wider than the stored rows.
+    """
     stats = window_stats(rows.select(key, *FIELDS), key)
     profile = K.with_drift(K.window_profile(rows.select(key, *FIELDS), key), key)
     window_cols = profile.select(
         key, (F.col("outliers_price") + F.col("outliers_quantity")).alias("_out"),
         "drift_price", "drift_quantity")
-    scored = K.flag_outliers(K.attach_window_stats(rows, stats, key))
+    scored = K.flag_outliers(K.attach_window_stats(in_parts(rows), stats, key))
     scored = K.attach_window_stats(scored, window_cols, key)
     cols = {}
     for f in FIELDS:

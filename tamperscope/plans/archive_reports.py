@@ -14,7 +14,7 @@ from tamperscope.operators.windows import HOUR, tumble
 from tamperscope.plans.archive_kpis import scored_rows
 from tamperscope.plans.publishing import accepted_archive
 from tamperscope.session import use_utc
-from tamperscope.sources.tables import ARCHIVE, read_table, spread
+from tamperscope.sources.tables import ARCHIVE, read_table
 
 AS_OF = dt.datetime(2025, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 RECENT = dt.timedelta(minutes=15)
@@ -194,7 +194,8 @@ def train_poison_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from tamperscope.operators import classifier as C
     rows = tumble(_archive(spark, folder).select(
         "row_key", "event_time", nan_to_null("price").alias("price"), "quantity", "is_poisoned"), HOUR)
-    features = spread(C.row_features(rows).withColumn("split", C.split_column())).persist()
+    features = C.row_features(rows).select(
+        "row_key", "is_poisoned", C.split_column().alias("split"), *C.FEATURES).persist()
     model = C.fit(features.filter((F.col("split") == "train") & F.col("is_poisoned").isNotNull()))
     scored = C.score(model, features)
     return scored.select("row_key", "is_poisoned", "split", "score")

@@ -7,6 +7,7 @@ into the Parquet reader when the caller selects and filters.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ LATENCY = "latency_obs"
 GAUGES = "gauge_updates"
 PROGRESS = "stream_progress"
 
+#: Rows a task is given where each row grows wide: with 20 doubles a row under 100 MB.
+ROWS_PER_PART = 500_000
+
 #: The eight fields a transaction message carries.
 TRANSACTION_FIELDS = T.StructType([
     T.StructField("tx_id", T.StringType()),
@@ -141,3 +145,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def in_parts(df: DataFrame) -> DataFrame:
+    """Deal the rows evenly over tasks of at most about ``ROWS_PER_PART`` rows.
+
+    The number of tasks grows with the table, so that what one of them holds does not,
+    however the table is split into files.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, math.ceil(df.count() / ROWS_PER_PART)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tamperscope.plans import archive_kpis as AK
 from tamperscope.plans import archive_reports as AR
 from tamperscope.plans import publishing as PB
+from tamperscope.sources import tables
 from tamperscope.sources.tables import read_table
 
 
@@ -64,6 +65,19 @@ def test_classifier_beats_chance_on_held_out_rows(spark, sf001):
     assert scored.count() == read_table(spark, sf001, "tx_archive").count()
 
 
+def test_classifier_tasks_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_PART", 200, raising=False)
+    # Made-up transactions: every fifth one is poisoned and expensive.
+    (spark.range(0, 8_000, numPartitions=1).select(
+        F.col("id").alias("row_key"), F.timestamp_seconds(F.col("id") * 10).alias("event_time"),
+        F.when(F.col("id") % 5 == 0, 900.0).otherwise(F.col("id") % 90 + 1.0).alias("price"),
+        (F.col("id") % 7).cast("int").alias("quantity"), (F.col("id") % 5 == 0).alias("is_poisoned"))
+     .write.parquet(f"{tmp_path}/tx_archive.parquet"))
+    scored = AR.train_poison_classifier(spark, str(tmp_path))
+    sizes = [row["count"] for row in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) <= 250
+
+
 def test_approximate_answers_within_their_bounds(spark, sf001):
     tx = read_table(spark, sf001, "tx_archive")
     from tamperscope.functions.columns import utc_day
