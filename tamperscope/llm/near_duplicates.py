@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamperscope.llm.arrays import gives_back_memory, mix, ragged, shingles, slices
@@ -14,6 +15,8 @@ from tamperscope.llm.components import connected_components, frozen
 from tamperscope.operators.joins import sized_for_broadcast
 
 BANDS, ROWS = 24, 5
+#: Bits of every signature slot in a sketch: two 64-bit words for the first bits of all slots, and so on.
+SKETCH_BITS = 4
 #: Buckets of up to this many texts are compared pair by pair, larger ones through hubs first.
 PAIRWISE = 12
 #: Ids of documents to leave out that are broadcast; more are joined by a shuffle.
@@ -57,17 +60,19 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), best.shape[:2]).copy()
             for row in range(ROWS):
                 keys = mix(keys * np.uint64(31) + best[:, :, row])
-            bits = np.zeros((len(counts), 128), dtype=np.uint8)
-            bits[:, :BANDS * ROWS] = (best & np.uint64(1)).reshape(len(counts), -1)
-            sketches = np.packbits(bits, axis=1).view(np.int64)
+            bits = np.zeros((len(counts), SKETCH_BITS, 128), dtype=np.uint8)
+            for bit in range(SKETCH_BITS):
+                bits[:, bit, :BANDS * ROWS] = (best >> np.uint64(bit) & np.uint64(1)).reshape(len(counts), -1)
+            sketches = np.packbits(bits.reshape(len(counts), -1), axis=1).view(np.int64)
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(x)))
                     for x in (mix(sets), mix(sets ^ np.uint64(0x5BF03635AA1F3F2D)))]
             prints = [(x[offsets[1:]] - x[offsets[:-1]]).view(np.int64) for x in sums]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(start, end - start), pa.array(counts, pa.int64()),
-                 pa.array(prints[0]), pa.array(prints[1]), pa.array(sketches[:, 0]), pa.array(sketches[:, 1]),
+                 pa.array(prints[0]), pa.array(prints[1]),
+                 ragged(sketches.reshape(-1), np.arange(len(counts) + 1) * 2 * SKETCH_BITS, pa.int64()),
                  ragged(keys.reshape(-1).view(np.int64), np.arange(len(counts) + 1) * BANDS, pa.int64())],
-                names=["doc_id", "n_shingles", "print_a", "print_b", "sketch_a", "sketch_b", "bands"])
+                names=["doc_id", "n_shingles", "print_a", "print_b", "sketch", "bands"])
 
 
 @gives_back_memory
@@ -126,16 +131,23 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     return _ordered_pairs(spokes.unionByName(small).filter("a <> b"))
 
 
-def most_differing_bits(percent: int) -> int:
-    """How many of the sketch bits, one a signature slot, may differ between linked texts.
+def most_differing_slots(percent: int) -> int:
+    """In how many slots the sketches of linked texts may differ.
 
-    Five standard deviations above what the lowest similarity of a link leads to expect.
+    Five standard deviations above what the lowest similarity of a link leads to expect;
+    a few slots with different values have the same bits.
     """
-    share = (1 - percent / 100) / 2
+    share = (1 - percent / 100) * (1 - 0.5 ** SKETCH_BITS)
     slots = BANDS * ROWS
     return int(np.ceil(slots * share + 5 * np.sqrt(slots * share * (1 - share))))
 
 
+def differing_slots(left: str, right: str) -> Column:
+    """The number of slots in which two sketches, columns ``sketch_0`` and so on, differ."""
+    words = [F.col(f"{left}.sketch_{i}").bitwiseXOR(F.col(f"{right}.sketch_{i}")) for i in range(2 * SKETCH_BITS)]
+    return sum(F.bit_count(reduce(Column.bitwiseOR, words[half::2])) for half in range(2))
+
+
 def unsettled_pairs(shared: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of large buckets that could still join two of the ``components``.
 
@@ -151,12 +163,12 @@ def unsettled_pairs(shared: DataFrame, classes: DataFrame, components: DataFrame
             .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
             .filter("parts > 1").select("key", F.col("top.component").alias("main")))
     members = frozen(members.join(main, "key").join(
-        classes.select("rep", "n_shingles", "sketch_a", "sketch_b"), "rep"))
+        classes.select(
+            "rep", "n_shingles", *[F.col("sketch")[i].alias(f"sketch_{i}") for i in range(2 * SKETCH_BITS)]), "rep"))
     x, y = members.filter("component <> main").alias("x"), members.alias("y")
-    differing = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("sketch_a", "sketch_b"))
     possible = ((F.col("x.component") != F.col("y.component"))
                 & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-                & (differing <= most_differing_bits(percent)))
+                & (differing_slots("x", "y") <= most_differing_slots(percent)))
     return _ordered_pairs(x.join(y, (F.col("x.key") == F.col("y.key")) & possible)
                           .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")))
 
@@ -200,13 +212,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     confirmed on one of them, always the same. Rows without a doc_id have a null component
     and are kept.
     """
-    kinds = "n_shingles bigint, print_a bigint, print_b bigint, sketch_a bigint, sketch_b bigint, bands array<bigint>"
+    kinds = "n_shingles bigint, print_a bigint, print_b bigint, sketch array<bigint>, bands array<bigint>"
     signed = frozen(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         lambda batches: _signed(batches, shingle_words), f"doc_id bigint, {kinds}"))
     prints = ["n_shingles", "print_a", "print_b"]
     classes = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*prints)
                .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("rep"),
-                    F.min("sketch_a").alias("sketch_a"), F.min("sketch_b").alias("sketch_b")))
+                    F.min_by("sketch", "doc_id").alias("sketch")))
     classes = frozen(classes)
     shared = shared_buckets(classes)
     found = connected_components(confirmed_links(docs, candidate_pairs(shared), shingle_words, percent))
@@ -215,7 +227,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     found = connected_components(found.toDF("a", "b").unionByName(more)).withColumnRenamed("node", "rep")
     named = (classes.select(*prints, "rep").join(found, "rep", "left")
              .select(*prints, F.coalesce("component", "rep").alias("class_component")))
-    return (signed.drop("bands", "sketch_a", "sketch_b").join(named, prints, "left")
+    return (signed.drop("bands", "sketch").join(named, prints, "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("class_component", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

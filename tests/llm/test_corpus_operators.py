@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tamperscope.llm import near_duplicates as nearness
 from tamperscope.llm import packed_tokens, page_text, quality_rules
 from tamperscope.llm.byte_pairs import CHUNK, RANKS, token_digests
 from tamperscope.llm.components import connected_components
@@ -50,6 +51,28 @@ def test_near_duplicates_link_on_full_sets(docs):
     assert found[None].component_id is None
 
 
+def test_few_pairs_of_clearly_different_texts_are_confirmed(spark, monkeypatch):
+    # Made-up texts: one text with nine words of each copy replaced, so that two copies share about 60 %.
+    draw, rows = np.random.default_rng(5), []
+    for i in range(150):
+        words = [f"w{j}" for j in range(200)]
+        for k in range(9):
+            words[22 * k + int(draw.integers(3, 19))] = f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+    rows.append((150, rows[7][1] + " end"))
+    confirmed, confirm = [], nearness.confirmed_links
+
+    def counted(docs, pairs, *more):
+        confirmed.append(pairs.count())
+        return confirm(docs, pairs, *more)
+
+    monkeypatch.setattr(nearness, "confirmed_links", counted)
+    found = {row.doc_id: row.component_id for row in near_duplicates(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85).collect()}
+    assert found == {i: i for i in range(150)} | {150: 7}
+    assert confirmed[1] < 150 * 149 / 2 / 10
+
+
 def test_chains_of_near_duplicates_stay_whole(spark):
     """Many texts, each close to its neighbours only: no single one links them all."""
     words = [f"v{i}" for i in range(800)]
