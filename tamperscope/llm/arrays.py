@@ -1,7 +1,7 @@
 """Words, windows and shingles of many texts at once, as numpy arrays.
 
 A word is a maximal run of bytes other than space and 0x09-0x0D. All functions
-work on slices of a few megabytes, so memory stays flat however long the column is;
+work on slices of half a megabyte, so memory stays flat however long the column is;
 one text is never split.
 """
 
@@ -14,7 +14,8 @@ from functools import wraps
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+#: Bytes of text handled at once; positions and hashes of its words take tens of times as much.
+SLICE_BYTES = 500_000
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint8)

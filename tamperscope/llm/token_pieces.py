@@ -19,7 +19,7 @@ import pyarrow as pa
 from tamperscope.llm.arrays import utf8
 
 #: Bytes of text encoded at once; the ids, offsets and indexes of a slice take many times as much.
-SLICE_BYTES, RANK_SLICE_BYTES = 6_000_000, 1_500_000
+SLICE_BYTES, RANK_SLICE_BYTES = 6_000_000, 400_000
 #: Pieces whose ids are remembered from slice to slice; forgotten all at once when full.
 #: The encoder of rank files is fast, so it can do with fewer.
 MEMORY, RANK_MEMORY = 800_000, 200_000
