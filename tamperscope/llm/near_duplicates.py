@@ -17,6 +17,8 @@ from tamperscope.operators.joins import sized_for_broadcast
 BANDS, ROWS = 24, 5
 #: Bits of every signature slot in a sketch: two 64-bit words for the first bits of all slots, and so on.
 SKETCH_BITS = 4
+#: 64-bit words of the parity bits of a set.
+PARITY_WORDS = 16
 #: Buckets of up to this many texts are compared pair by pair, larger ones through hubs first.
 PAIRWISE = 12
 #: Ids of documents to leave out that are broadcast; more are joined by a shuffle.
@@ -50,6 +52,19 @@ def superminhash(hashes: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndar
     return best
 
 
+def parities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Parity bits of the sets hashes[offsets[i]:offsets[i + 1]], PARITY_WORDS words for each.
+
+    Every element flips one bit, so two sets differ in at least as many elements as bits.
+    For sets of up to about a thousand elements the two numbers are close.
+    """
+    words = np.zeros((len(offsets) - 1) * PARITY_WORDS, dtype=np.uint64)
+    sets = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    word = (hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(words, sets * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+    return words
+
+
 @gives_back_memory
 def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -71,8 +86,9 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 [batch["doc_id"].slice(start, end - start), pa.array(counts, pa.int64()),
                  pa.array(prints[0]), pa.array(prints[1]),
                  ragged(sketches.reshape(-1), np.arange(len(counts) + 1) * 2 * SKETCH_BITS, pa.int64()),
+                 ragged(parities(sets, offsets).view(np.int64), np.arange(len(counts) + 1) * PARITY_WORDS, pa.int64()),
                  ragged(keys.reshape(-1).view(np.int64), np.arange(len(counts) + 1) * BANDS, pa.int64())],
-                names=["doc_id", "n_shingles", "print_a", "print_b", "sketch", "bands"])
+                names=["doc_id", "n_shingles", "print_a", "print_b", "sketch", "parity", "bands"])
 
 
 @gives_back_memory
@@ -148,12 +164,19 @@ def differing_slots(left: str, right: str) -> Column:
     return sum(F.bit_count(reduce(Column.bitwiseOR, words[half::2])) for half in range(2))
 
 
+def differing_parities(left: str, right: str) -> Column:
+    """In how many elements two sets differ at least, by their columns ``parity_0`` and so on."""
+    return sum(F.bit_count(F.col(f"{left}.parity_{i}").bitwiseXOR(F.col(f"{right}.parity_{i}")))
+               for i in range(PARITY_WORDS))
+
+
 def unsettled_pairs(shared: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of large buckets that could still join two of the ``components``.
 
     A large bucket is settled once its members are all in one component. In any other,
     the members outside its most frequent component meet the members of other components;
-    pairs whose set sizes or signature sketches rule out a link are left out as they meet.
+    pairs whose set sizes, parity bits or signature sketches rule out a link are left out as
+    they meet. Parity bits are sharp for short and middling texts, sketches work for any length.
     Near copies of one text are in one component by then, so a bucket of many copies
     costs one pass for each of its few outsiders.
     """
@@ -164,10 +187,13 @@ def unsettled_pairs(shared: DataFrame, classes: DataFrame, components: DataFrame
             .filter("parts > 1").select("key", F.col("top.component").alias("main")))
     members = frozen(members.join(main, "key").join(
         classes.select(
-            "rep", "n_shingles", *[F.col("sketch")[i].alias(f"sketch_{i}") for i in range(2 * SKETCH_BITS)]), "rep"))
+            "rep", "n_shingles", *[F.col("sketch")[i].alias(f"sketch_{i}") for i in range(2 * SKETCH_BITS)],
+            *[F.col("parity")[i].alias(f"parity_{i}") for i in range(PARITY_WORDS)]), "rep"))
     x, y = members.filter("component <> main").alias("x"), members.alias("y")
     possible = ((F.col("x.component") != F.col("y.component"))
                 & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
+                & ((100 + percent) * differing_parities("x", "y")
+                   <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles")))
                 & (differing_slots("x", "y") <= most_differing_slots(percent)))
     return _ordered_pairs(x.join(y, (F.col("x.key") == F.col("y.key")) & possible)
                           .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")))
@@ -212,13 +238,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     confirmed on one of them, always the same. Rows without a doc_id have a null component
     and are kept.
     """
-    kinds = "n_shingles bigint, print_a bigint, print_b bigint, sketch array<bigint>, bands array<bigint>"
+    kinds = "n_shingles bigint, print_a bigint, print_b bigint, sketch array<bigint>, parity array<bigint>, bands array<bigint>"
     signed = frozen(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         lambda batches: _signed(batches, shingle_words), f"doc_id bigint, {kinds}"))
     prints = ["n_shingles", "print_a", "print_b"]
     classes = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*prints)
                .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("rep"),
-                    F.min_by("sketch", "doc_id").alias("sketch")))
+                    F.min_by("sketch", "doc_id").alias("sketch"), F.min_by("parity", "doc_id").alias("parity")))
     classes = frozen(classes)
     shared = shared_buckets(classes)
     found = connected_components(confirmed_links(docs, candidate_pairs(shared), shingle_words, percent))
@@ -227,7 +253,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     found = connected_components(found.toDF("a", "b").unionByName(more)).withColumnRenamed("node", "rep")
     named = (classes.select(*prints, "rep").join(found, "rep", "left")
              .select(*prints, F.coalesce("component", "rep").alias("class_component")))
-    return (signed.drop("bands", "sketch").join(named, prints, "left")
+    return (signed.drop("bands", "sketch", "parity").join(named, prints, "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("class_component", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -73,6 +73,41 @@ def test_few_pairs_of_clearly_different_texts_are_confirmed(spark, monkeypatch):
     assert confirmed[1] < 150 * 149 / 2 / 10
 
 
+def test_few_pairs_just_below_the_threshold_are_confirmed(spark, monkeypatch):
+    # Made-up texts: one text with five words of each copy replaced, so that two copies share about 74 %.
+    draw, rows = np.random.default_rng(6), []
+    for i in range(150):
+        words = [f"w{j}" for j in range(200)]
+        for k in range(5):
+            words[40 * k + int(draw.integers(3, 37))] = f"own{i}x{k}"
+        rows.append((i, " ".join(words)))
+    rows.append((150, rows[7][1] + " end"))
+    sets = [{tuple(w[k:k + 3]) for k in range(len(w) - 2)} for w in (text.split() for _, text in rows)]
+    links = [(a, b) for b in range(151) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert links == [(7, 150)]
+    confirmed, confirm = [], nearness.confirmed_links
+
+    def counted(docs, pairs, *more):
+        confirmed.append(pairs.count())
+        return confirm(docs, pairs, *more)
+
+    monkeypatch.setattr(nearness, "confirmed_links", counted)
+    found = {row.doc_id: row.component_id for row in near_duplicates(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85).collect()}
+    assert found == {i: i for i in range(150)} | {150: 7}
+    assert confirmed[1] < 150 * 149 / 2 / 10
+
+
+def test_parity_bits_never_overstate_a_difference():
+    draw = np.random.default_rng(7)
+    pool = draw.integers(0, 2 ** 64, 6000, dtype=np.uint64)
+    sets = [np.unique(draw.choice(pool, size)) for size in (0, 1, 5, 300, 320, 3000, 5000)]
+    bits = nearness.parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)])).reshape(len(sets), -1)
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
 def test_chains_of_near_duplicates_stay_whole(spark):
     """Many texts, each close to its neighbours only: no single one links them all."""
     words = [f"v{i}" for i in range(800)]
