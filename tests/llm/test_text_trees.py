@@ -1,11 +1,13 @@
 """Trees and fingerprints of made-up texts."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from tamperscope.llm.text_trees import (
-    compare_versions, edited_paragraphs, fingerprint_documents, fingerprint_string, likeness, paragraph_tree, text_fingerprint,
+    PHRASE_END, compare_versions, edited_paragraphs, fingerprint_documents, fingerprint_string, likeness, paragraph_tree,
+    text_fingerprint,
 )
 
 
@@ -52,3 +54,16 @@ def test_likeness_estimates_the_common_share(spark):
     found = compare_versions(docs.withColumn("next_fingerprint", F.col("fingerprint"))).collect()
     assert all(abs(r.near_edited - r.doc_id / 4) < 0.2 and r.near_next == 1 for r in found)
     assert fingerprint_documents(frame.limit(0)).count() == 0
+
+
+def test_phrases_end_at_lines_punctuation_and_long_words(spark):
+    """Every look-behind has one length and is tried once at a place; Python's re takes no others."""
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("ab.,! \n\té", [9, 9, 1, 1, 1, 3, 1, 1, 3], k=n)) for n in range(300)]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select("text", F.split("text", PHRASE_END).alias("phrases"))
+    assert all(r.phrases == re.split(PHRASE_END, r.text) for r in rows.collect())
+    # Characters outside the basic plane count as two in a word, at its start and further on.
+    odd = [None, "", " ", "\n \n", *("".join(draw.choices("ab😀. \n", [6, 6, 4, 1, 4, 1], k=n)) for n in range(300))]
+    found = spark.createDataFrame([(text,) for text in odd], "text string").select(
+        F.split("text", PHRASE_END).alias("phrases"), F.split("text", r"\n|(?<=[.,;:!?]|\S{7}) ").alias("plain"))
+    assert all(r.phrases == r.plain for r in found.collect())
