@@ -85,19 +85,26 @@ def start_offset_monitor(messages: DataFrame, root: str, batch_offsets: int = BA
         received = batch.dropDuplicates(MESSAGE_KEY).persist()
         # A micro-batch of n messages touches n folders at most.
         touched = sorted(r[0] for r in received.select(place[GROUP]).distinct().collect())
+        stored = {table: rows.filter(F.col(VERSION) != micro_batch) for table in ("archive", "quarantine")
+                  if (rows := _groups(spark, f"{root}/{table}", touched)) is not None}
         new = received
-        for table in ("archive", "quarantine"):
-            old = _groups(spark, f"{root}/{table}", touched)
-            if old is not None:
-                new = new.join(old.filter(F.col(VERSION) != micro_batch).select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+        for rows in stored.values():
+            new = new.join(rows.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
         checked = check(new).persist()
         replace_partitions(quarantine_rows(checked).withColumns(place), f"{root}/quarantine", [GROUP, VERSION])
         accepted = archive_rows(checked, keep=MESSAGE_KEY).withColumns(place).persist()
         replace_partitions(accepted, f"{root}/archive", [GROUP, VERSION], split_by="row_key")
-        changed = accepted.select("batch_id").distinct()
+        used = [accepted, checked, received]
         if not accepted.isEmpty():
-            rows = _groups(spark, f"{root}/archive", touched).join(changed, "batch_id", "left_semi")
-            profiles = K.window_profile(clean_measures(rows.select("batch_id", *FIELDS)), "batch_id")
+            # Profiles go over their rows twice. Those just archived are still at hand, so only
+            # earlier ones of the same batches are read back, once.
+            rows = accepted.select("batch_id", *FIELDS)
+            if "archive" in stored:
+                changed = rows.select("batch_id").distinct()
+                earlier = stored["archive"].select("batch_id", *FIELDS).join(changed, "batch_id", "left_semi").persist()
+                used.insert(0, earlier)
+                rows = rows.unionByName(earlier)
+            profiles = K.window_profile(clean_measures(rows), "batch_id")
             fresh = profiles.withColumns({GROUP: F.floor(F.col("batch_id") / GROUP_BATCHES).cast("bigint"), VERSION: place[VERSION]})
             replace_partitions(fresh, f"{root}/profiles", [GROUP, VERSION])
             # One row per batch: those that changed, and those that have a changed one as history.
@@ -112,7 +119,7 @@ def start_offset_monitor(messages: DataFrame, root: str, batch_offsets: int = BA
             seconds = spark.range(1).select(
                 F.lit("window").alias("metric"), F.current_timestamp().alias("observed_at"), F.lit(time.time() - began).alias("seconds"))
             write_batch(seconds, f"{root}/observations", micro_batch)
-        for used in (accepted, checked, received):
-            used.unpersist()
+        for frame in used:
+            frame.unpersist()
 
     return start(messages.writeStream.foreachBatch(each), f"{root}/_checkpoint", trigger)

@@ -60,3 +60,21 @@ def test_a_stop_between_two_tables_loses_nothing(spark, odd, scratch, monkeypatc
     run()
     found = offset_monitor.current_kpis(spark, f"{scratch}/root").select(*COLUMNS)
     assert normalized(map(tuple, found.collect())) == normalized(map(tuple, kpis_of_table(messages).collect()))
+
+
+def test_the_archive_is_not_read_again_for_each_pass_over_a_batch(spark, odd, scratch, monkeypatch):
+    """Both passes of a profile find its rows persisted, also when a batch has earlier rows."""
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{odd}/tx_messages.parquet")
+    profile, files = K.window_profile, []
+
+    def watched(rows, *rest):
+        files.append(rows.inputFiles())
+        return profile(rows, *rest)
+    for half in (0, 1):
+        messages.filter(F.col("msg_offset") % 2 == half).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        with monkeypatch.context() as watching:
+            watching.setattr(offset_monitor.K, "window_profile", watched)
+            finish(offset_monitor.start_offset_monitor(stream_of(spark, f"{scratch}/in", MESSAGE_SCHEMA), f"{scratch}/root"))
+    assert files == [[], []]
+    found = offset_monitor.current_kpis(spark, f"{scratch}/root").select(*COLUMNS)
+    assert normalized(map(tuple, found.collect())) == normalized(map(tuple, kpis_of_table(messages).collect()))
